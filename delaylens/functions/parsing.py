@@ -20,6 +20,12 @@ FALSE_TOKENS = ("false", "0", "no", "n")
 
 # Leading/trailing white space including tabs and Unicode spaces.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The same white space as a character set (Unicode White_Space), for a fast set-based trim.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 # A decimal numeral: optional sign, digits with an optional fraction.
 _DECIMAL_NUMERAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 # A whole numeral: digits optionally followed by a zero fraction ("82", "82.0", "82.").
@@ -30,7 +36,7 @@ _ISO_DATE = r"^(\d{4}-\d{2}-\d{2})([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?([zZ]|[+-]\
 
 def clean_text(col: Column | str) -> Column:
     """Strip white space at both ends and turn the export's missing-value tokens into NULL."""
-    stripped = F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_SPACE, "")
+    stripped = F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE))
     return F.when(~stripped.isin(*NULL_TOKENS), stripped)
 
 

@@ -33,14 +33,19 @@ def _typed(text: Column, spark_type: str) -> Column:
 
 
 def normalize_columns(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Strip, null tokens, lower-case enums and parse types, keeping source column order."""
-    cols = []
-    for name, spark_type in spec.columns:
+    """Strip, null tokens, lower-case enums and parse types, keeping source column order.
+
+    Text is cleaned in one projection and parsed in the next, so each value is
+    trimmed once even though the parsers read it several times.
+    """
+    texts = []
+    for name, _ in spec.columns:
         text = clean_text(F.col(name).cast("string"))
         if name in spec.lower_case:
             text = F.lower(text)
-        cols.append(_typed(text, spark_type).alias(name))
-    return raw.select(*cols)
+        texts.append(text.alias(name))
+    cleaned = raw.select(*texts)
+    return cleaned.select(*[_typed(F.col(name), spark_type).alias(name) for name, spark_type in spec.columns])
 
 
 def drop_duplicate_rows(df: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
