@@ -18,9 +18,7 @@ NULL_TOKENS = ("", "nan", "None")
 TRUE_TOKENS = ("true", "1", "yes", "y")
 FALSE_TOKENS = ("false", "0", "no", "n")
 
-# Leading/trailing white space including tabs and Unicode spaces.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-# The same white space as a character set (Unicode White_Space), for a fast set-based trim.
+# Leading/trailing white space, including tabs and Unicode spaces (Unicode White_Space), as a trim set.
 WHITE_SPACE = (
     "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
     + "".join(chr(c) for c in range(0x2000, 0x200B))
@@ -66,5 +64,5 @@ def parse_bool(text: Column) -> Column:
 def truthy_flag(col: Column | str) -> Column:
     """1 when the value, as stripped lower-case text, is a true spelling; 0 otherwise, NULL included."""
     c = F.col(col) if isinstance(col, str) else col
-    text = F.lower(F.regexp_replace(c.cast("string"), _EDGE_SPACE, ""))
+    text = F.lower(F.btrim(c.cast("string"), F.lit(WHITE_SPACE)))
     return F.when(text.isin(*TRUE_TOKENS), F.lit(1)).otherwise(F.lit(0))

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylens.functions.parsing import truthy_flag
+from delaylens.functions.parsing import WHITE_SPACE, truthy_flag
 
 CATEGORICAL = (
     "customer_region",
@@ -47,7 +47,7 @@ DEFAULT_GLOBAL_RATE = 0.4
 
 def modeling_frame(mart: DataFrame) -> DataFrame:
     """Delivered mart rows with 0/1 target and flags, order month and double numerics; rows with a NULL input dropped."""
-    status = F.lower(F.regexp_replace(F.col("shipment_status").cast("string"), r"(?U)^\s+|\s+$", ""))
+    status = F.lower(F.btrim(F.col("shipment_status").cast("string"), F.lit(WHITE_SPACE)))
     order_date = F.col("order_date").cast("string").try_cast("date")
     rows = mart.where(status == F.lit("delivered")).select(
         "shipment_id",
@@ -84,7 +84,8 @@ def stratified_split(frame: DataFrame, test_fraction: float = 0.25, seed: int =
     the one boundary bucket per class, and only that bucket is ranked row by row.
     """
     h = F.xxhash64(F.lit(seed), F.col("shipment_id"))
-    rows = frame.select("shipment_id", TARGET).withColumns({"_h": h, "_b": F.shiftright(h, 64 - bucket_bits)})
+    # Materialized once (reliable checkpoint): the class counts, bucket counts and the final join all read it.
+    rows = frame.select("shipment_id", TARGET).withColumns({"_h": h, "_b": F.shiftright(h, 64 - bucket_bits)}).checkpoint()
     counts = {r[TARGET]: r["n"] for r in rows.groupBy(TARGET).agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = _class_quotas(counts, test_fraction)
     quota_col = reduce(

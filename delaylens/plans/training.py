@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylens.functions.parsing import WHITE_SPACE
 from delaylens.operators import features as fx
 from delaylens.operators import models as mx
 from delaylens.plans.inputs import mart_rows
@@ -124,7 +125,7 @@ def score_shipments(spark: SparkSession, mart: DataFrame, bundle_dir: str) -> Da
     """Score in-transit mart rows with a saved bundle (never refits)."""
     model, rates, meta = mx.load_bundle(spark, bundle_dir)
     threshold = float(meta.get("threshold", 0.5))
-    status = F.lower(F.regexp_replace(F.col("shipment_status").cast("string"), r"(?U)^\s+|\s+$", ""))
+    status = F.lower(F.btrim(F.col("shipment_status").cast("string"), F.lit(WHITE_SPACE)))
     rows = mart.where(status == "in_transit")
     prepared = rows.select(
         "shipment_id",
