@@ -32,37 +32,35 @@ def _typed(text: Column, spark_type: str) -> Column:
     raise ValueError(f"unsupported type {spark_type}")
 
 
+def _clean_text_of(spec: TableSpec, name: str) -> Column:
+    text = clean_text(F.col(name).cast("string"))
+    return F.lower(text) if name in spec.lower_case else text
+
+
 def normalize_columns(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Strip, null tokens, lower-case enums and parse types, keeping source column order.
 
     Text is cleaned in one projection and parsed in the next, so each value is
     trimmed once even though the parsers read it several times.
     """
-    texts = []
-    for name, _ in spec.columns:
-        text = clean_text(F.col(name).cast("string"))
-        if name in spec.lower_case:
-            text = F.lower(text)
-        texts.append(text.alias(name))
-    cleaned = raw.select(*texts)
+    cleaned = raw.select(*[_clean_text_of(spec, name).alias(name) for name, _ in spec.columns])
     return cleaned.select(*[_typed(F.col(name), spark_type).alias(name) for name, spark_type in spec.columns])
 
 
-def drop_duplicate_rows(df: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
-    """Keep one copy of rows equal in all columns.
-
-    With `cluster_by`, the rows are hash-partitioned on those columns first; the
-    dedupe is then satisfied by that partitioning and a following join or
-    aggregate on the same columns needs no further shuffle.
-    """
-    if cluster_by:
-        df = df.repartition(*cluster_by)
-    return df.dropDuplicates()
-
-
 def clean_table(raw: DataFrame, name: str, cluster_by: list[str] | None = None) -> DataFrame:
-    """Typed, trimmed, deduplicated rows of one raw table."""
-    return drop_duplicate_rows(normalize_columns(raw, TABLES[name]), cluster_by)
+    """Typed, trimmed, deduplicated rows of one raw table.
+
+    The rows are hash-partitioned on the cleaned `cluster_by` columns (the
+    primary key by default) before they are parsed. That one shuffle serves
+    three purposes: parsing runs in parallel even when an export arrives as one
+    unsplittable file, the whole-row dedupe needs no second shuffle (equal rows
+    share their key), and a later join or aggregate on the same key reuses the
+    partitioning.
+    """
+    spec = TABLES[name]
+    keys = cluster_by or [spec.key]
+    clustered = raw.repartition(*[_clean_text_of(spec, k) for k in keys])
+    return normalize_columns(clustered, spec).dropDuplicates()
 
 
 def clean_suppliers(raw: DataFrame) -> DataFrame:
