@@ -356,3 +356,45 @@ def rule_risk_calibration(base: DataFrame) -> DataFrame:
         pct(F.col("delayed_shipments"), F.col("delivered_shipments")).alias("observed_delay_rate_pct"),
         rounded_ratio(F.col("_risk_sum"), F.lit(1000) * F.col("_n"), 2).alias("mean_predicted_risk_pct"),
     )
+
+
+def carrier_monthly_trends(base: DataFrame) -> DataFrame:
+    """Per carrier and delivery month: volumes, late deliveries, delay rate and mean lateness."""
+    agg = base.groupBy("carrier", "delivery_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("total_shipments"),
+        count_where(is_delivered()).alias("delivered_shipments"),
+        count_where(is_late()).alias("delayed_shipments"),
+        late_delay_mean().alias("avg_delay_days"),
+    )
+    return agg.select(
+        "carrier",
+        "delivery_month",
+        "total_shipments",
+        "delivered_shipments",
+        "delayed_shipments",
+        pct(F.col("delayed_shipments"), F.col("delivered_shipments")).alias("delay_rate_pct"),
+        "avg_delay_days",
+    )
+
+
+def warehouse_overload_days(base: DataFrame) -> DataFrame:
+    """Warehouse ship days whose shipped units exceed the daily capacity, with that day's delivery lateness."""
+    agg = base.groupBy("warehouse_id", "ship_date").agg(
+        F.first("warehouse_name").alias("warehouse_name"),
+        F.first("daily_capacity_units").alias("daily_capacity_units"),
+        F.coalesce(F.sum(F.col("order_quantity").cast("bigint")), F.lit(0)).cast("bigint").alias("units_shipped"),
+        count_where(is_delivered()).alias("delivered_shipments"),
+        count_where(is_late()).alias("delayed_shipments"),
+    )
+    cap = F.col("daily_capacity_units")
+    return agg.where(cap.isNotNull() & (F.col("units_shipped") > cap)).select(
+        "warehouse_id",
+        "ship_date",
+        "warehouse_name",
+        "units_shipped",
+        "daily_capacity_units",
+        pct(F.col("units_shipped"), cap).alias("utilization_pct"),
+        "delivered_shipments",
+        "delayed_shipments",
+        pct(F.col("delayed_shipments"), F.col("delivered_shipments")).alias("delay_rate_pct"),
+    )

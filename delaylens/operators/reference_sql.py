@@ -512,6 +512,33 @@ REFRESHED_DELIVERY_OVERVIEW_SQL = (
 )
 
 
+CARRIER_MONTHLY_TRENDS_SQL = PREFIX + f"""
+SELECT carrier, delivery_month, CAST(count(*) AS BIGINT) AS total_shipments, {_cnt(D)} AS delivered_shipments,
+  {_cnt(L)} AS delayed_shipments, {pct(f"count_if({L})", f"count_if({D})")} AS delay_rate_pct, {AVG_LATE} AS avg_delay_days
+FROM base GROUP BY carrier, delivery_month"""
+
+WAREHOUSE_OVERLOAD_DAYS_SQL = PREFIX + f"""
+SELECT warehouse_id, ship_date, warehouse_name, units_shipped, daily_capacity_units,
+  {pct("units_shipped", "daily_capacity_units")} AS utilization_pct, delivered_shipments, delayed_shipments,
+  {pct("delayed_shipments", "delivered_shipments")} AS delay_rate_pct
+FROM (SELECT warehouse_id, ship_date, any_value(warehouse_name) AS warehouse_name,
+        any_value(daily_capacity_units) AS daily_capacity_units,
+        CAST(coalesce(sum(order_quantity), 0) AS BIGINT) AS units_shipped,
+        {_cnt(D)} AS delivered_shipments, {_cnt(L)} AS delayed_shipments
+      FROM base GROUP BY warehouse_id, ship_date) g
+WHERE daily_capacity_units IS NOT NULL AND units_shipped > daily_capacity_units"""
+
+FEED_LAG_PROFILE_SQL = f"""
+WITH feed AS (SELECT DISTINCT * FROM shipment_updates),
+lags AS (SELECT warehouse_id, CAST(DATE '1970-01-01' + CAST(floor(epoch(event_time) / 86400) AS INTEGER) AS DATE) AS event_date,
+           epoch_us(extracted_at) - epoch_us(event_time) AS lag FROM feed)
+SELECT warehouse_id, event_date, CAST(count(*) AS BIGINT) AS records,
+  {rnd("sum(lag)", "count(*) * CAST(3600000000 AS BIGINT)")} AS avg_lag_hours,
+  CAST(max(lag) AS DOUBLE) / 3600000000 AS max_lag_hours,
+  CAST(count_if(lag > 48 * CAST(3600000000 AS BIGINT)) AS BIGINT) AS late_captured_records
+FROM lags GROUP BY 1, 2"""
+
+
 def sql_by_job() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""
     out = {
@@ -567,6 +594,9 @@ def sql_by_job() -> dict[str, str]:
         "apply_shipment_updates": APPLY_SHIPMENT_UPDATES_SQL,
         "shipment_state_as_of": SHIPMENT_STATE_AS_OF_SQL,
         "refreshed_delivery_overview": REFRESHED_DELIVERY_OVERVIEW_SQL,
+        "carrier_monthly_trends": CARRIER_MONTHLY_TRENDS_SQL,
+        "warehouse_overload_days": WAREHOUSE_OVERLOAD_DAYS_SQL,
+        "feed_lag_profile": FEED_LAG_PROFILE_SQL,
     }
     for name in TABLES:
         out[f"clean_{name}"] = clean_table_sql(name)

@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaylens.functions.measures import rounded_ratio
+
 # Columns an upsert overwrites (NULLs included); promised date is set only when the record has one.
 UPSERT_COLUMNS = ("shipment_status", "actual_delivery_date", "delay_days", "is_delayed", "delay_reason", "carrier")
 
@@ -64,3 +66,32 @@ def shipment_state_as_of(shipments: DataFrame, updates: DataFrame, as_of: dt.dat
     """Shipments per status as known at `as_of`: export plus feed records captured by then."""
     state = apply_shipment_updates(shipments, feed_captured_by(updates, as_of))
     return state.groupBy("shipment_status").agg(F.count(F.lit(1)).cast("bigint").alias("shipments"))
+
+
+MICROS_PER_HOUR = 3600 * 1_000_000
+
+
+def feed_lag_profile(updates: DataFrame, late_after_hours: int = 48) -> DataFrame:
+    """Capture lag of distinct feed records per warehouse and UTC event day.
+
+    records, mean and largest lag in hours (mean rounded half away from zero to
+    2 places), and how many records were captured more than `late_after_hours`
+    after they happened.
+    """
+    distinct = updates.dropDuplicates(["update_id"])
+    lag = F.unix_micros("extracted_at") - F.unix_micros("event_time")
+    event_date = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / F.lit(86400)).cast("int"))
+    agg = distinct.groupBy("warehouse_id", event_date.alias("event_date")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.sum(lag).alias("_lag_sum"),
+        F.max(lag).alias("_lag_max"),
+        F.count_if(lag > F.lit(late_after_hours * MICROS_PER_HOUR)).cast("bigint").alias("late_captured_records"),
+    )
+    return agg.select(
+        "warehouse_id",
+        "event_date",
+        "records",
+        rounded_ratio(F.col("_lag_sum"), F.col("records") * F.lit(MICROS_PER_HOUR), 2).alias("avg_lag_hours"),
+        (F.col("_lag_max").cast("double") / F.lit(float(MICROS_PER_HOUR))).alias("max_lag_hours"),
+        "late_captured_records",
+    )

@@ -558,3 +558,18 @@ def load_typed_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     etl.etl_raw_to_star(spark, source_dir, star_dir)
     etl.export_raw_csv(etl.read_star(spark, star_dir), csv_dir)
     return etl.load_typed_tables(spark, csv_dir, _pipeline_dir(spark, source_dir, "load_typed_tables") + "/typed")
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def carrier_monthly_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.carrier_monthly_trends(_kpi_base(spark, source_dir))
+
+
+def warehouse_overload_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.warehouse_overload_days(_kpi_base(spark, source_dir))
+
+
+def feed_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return updates.feed_lag_profile(feed(spark, source_dir))
