@@ -40,7 +40,8 @@ def clean_text(col: Column | str) -> Column:
 
 def parse_int(text: Column) -> Column:
     """Whole decimal numerals ('82', '82.0') become an int; fractions and other text become NULL."""
-    whole = F.regexp_extract(text, r"^([+-]?\d+)", 1)
+    # The pattern guarantees the text before any '.' is the whole number.
+    whole = F.substring_index(text, ".", 1)
     return F.when(text.rlike(_WHOLE_NUMERAL), whole.try_cast("int"))
 
 
@@ -51,8 +52,8 @@ def parse_decimal(text: Column, precision: int, scale: int) -> Column:
 
 def parse_date(text: Column) -> Column:
     """ISO dates, dropping a time of day; impossible dates and other text become NULL."""
-    day = F.regexp_extract(text, _ISO_DATE, 1)
-    return F.when(text.rlike(_ISO_DATE), day.try_cast("date"))
+    # The pattern guarantees the first ten characters are the yyyy-MM-dd part.
+    return F.when(text.rlike(_ISO_DATE), F.substring(text, 1, 10).try_cast("date"))
 
 
 def parse_bool(text: Column) -> Column:

@@ -12,19 +12,24 @@ which check_alternate_keys verifies.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from delaylens.operators import cleaning, dashboard, enrich, kpis, quality, reports, updates
+from delaylens.operators import cleaning, dashboard, enrich, features, kpis, models, quality, reports, updates
+from delaylens.plans import etl, training
 from delaylens.plans.inputs import (
     base_from,
     base_rows,
     clean_inputs,
     clean_shipments_only,
     feed,
+    mart_rows,
     raw_tables,
 )
-from delaylens.sources.tables import read_raw_table, read_raw_tables_if_present
+from delaylens.sources.tables import read_raw_table, read_raw_tables_if_present, table_path, work_dir
+from delaylens.streaming import feed as streams
 
 
 # ---------------------------------------------------------------- cleaning
@@ -150,8 +155,6 @@ def shipment_base(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def shipment_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    from delaylens.plans.inputs import mart_rows
-
     return mart_rows(spark, source_dir)
 
 
@@ -340,70 +343,44 @@ def refreshed_delivery_overview(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def modeling_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    from delaylens.operators import features
-    from delaylens.plans.inputs import mart_rows
-
     return features.modeling_frame(mart_rows(spark, source_dir))
 
 
 def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    from delaylens.operators import features
-
     return features.stratified_split(modeling_frame(spark, source_dir))
 
 
 def historical_delay_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    from delaylens.plans.training import training_data
-
-    return training_data(spark, source_dir).rates
+    return training.training_data(spark, source_dir).rates
 
 
 def apply_delay_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train rates attached to every modelling row (train and test)."""
-    from delaylens.operators import features
-    from delaylens.plans.training import training_data
-
-    data = training_data(spark, source_dir)
+    data = training.training_data(spark, source_dir)
     return features.apply_delay_rates_report(data.frame, data.rates)
 
 
 def feature_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
-    from delaylens.operators import features
-    from delaylens.plans.training import training_data
-
-    data = training_data(spark, source_dir)
+    data = training.training_data(spark, source_dir)
     return features.feature_statistics_frame(spark, features.fit_feature_statistics(data.train))
 
 
 def class_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    from delaylens.operators import features
-    from delaylens.plans.training import training_data
-
-    return features.class_weights(training_data(spark, source_dir).train)
+    return features.class_weights(training.training_data(spark, source_dir).train)
 
 
 def train_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
-    from delaylens.operators import models
-    from delaylens.plans.training import fit_logistic, training_data
-
-    data = training_data(spark, source_dir)
-    return models.predict(fit_logistic(data), data.test)
+    data = training.training_data(spark, source_dir)
+    return models.predict(training.fit_logistic(data), data.test)
 
 
 def train_forest(spark: SparkSession, source_dir: str) -> DataFrame:
-    from delaylens.operators import models
-    from delaylens.plans.training import fit_forest, training_data
-
-    data = training_data(spark, source_dir)
-    return models.predict(fit_forest(data), data.test)
+    data = training.training_data(spark, source_dir)
+    return models.predict(training.fit_forest(data), data.test)
 
 
 def rule_based_test_predictions(spark: SparkSession, source_dir: str, threshold: float = 0.5) -> DataFrame:
     """The rule-based delay probability as a classifier over the test split (probability >= threshold is late)."""
-    from pyspark.sql import functions as F
-
-    from delaylens.operators import features
-
     split = features.stratified_split(modeling_frame(spark, source_dir)).where(F.col("split") == "test")
     risk = rule_based_delay_risk(spark, source_dir)
     return split.join(risk, "shipment_id", "inner").select(
@@ -418,44 +395,29 @@ def rule_based_test_predictions(spark: SparkSession, source_dir: str, threshold:
 
 
 def confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    from delaylens.operators import models
-
     return models.confusion_matrix(rule_based_test_predictions(spark, source_dir))
 
 
 def classification_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    from delaylens.operators import models
-
     return models.classification_metrics(models.confusion_matrix(rule_based_test_predictions(spark, source_dir)))
 
 
 def roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
-    from delaylens.operators import models
-
     return models.roc_auc(rule_based_test_predictions(spark, source_dir))
 
 
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
-    from delaylens.operators import models
-    from delaylens.plans.training import fit_forest, training_data
-
-    return models.feature_importance(spark, fit_forest(training_data(spark, source_dir)))
+    return models.feature_importance(spark, training.fit_forest(training.training_data(spark, source_dir)))
 
 
 def train_delay_model(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    from delaylens.plans import training
-    from delaylens.plans.inputs import mart_rows
-
-    out = output_dir or training.default_output_dir(spark)
+    out = output_dir or _pipeline_dir(spark, source_dir, "train_delay_model")
     return training.train_delay_model(spark, mart_rows(spark, source_dir), out)
 
 
 def score_shipments(spark: SparkSession, source_dir: str, bundle_dir: str | None = None) -> DataFrame:
     """Scores in-transit shipments with the saved bundle; trains one first when none has been saved yet."""
-    from delaylens.plans import training
-    from delaylens.plans.inputs import mart_rows
-
-    out = training.default_output_dir(spark)
+    out = _pipeline_dir(spark, source_dir, "train_delay_model")
     bundle = bundle_dir or f"{out}/bundle"
     if bundle_dir is None and not training.bundle_exists(spark, bundle):
         training.train_delay_model(spark, mart_rows(spark, source_dir), out)
@@ -467,10 +429,6 @@ def score_shipments(spark: SparkSession, source_dir: str, bundle_dir: str | None
 
 def _stream_dirs(spark: SparkSession, source_dir: str, job: str) -> tuple[str, str, str]:
     """(feed path, output folder, checkpoint folder) for a streaming job over `source_dir`'s feed."""
-    import hashlib
-
-    from delaylens.sources.tables import table_path, work_dir
-
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     base = f"{work_dir(spark, job)}/{tag}"
     # A glob, so the stream accepts the feed as one file or as a folder of part files.
@@ -479,26 +437,18 @@ def _stream_dirs(spark: SparkSession, source_dir: str, job: str) -> tuple[str, s
 
 
 def stream_dedupe_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    from delaylens.streaming import feed as streams
-
     return streams.stream_dedupe_updates(spark, *_stream_dirs(spark, source_dir, "stream_dedupe_updates"))
 
 
 def stream_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
-    from delaylens.streaming import feed as streams
-
     return streams.stream_late_arrivals(spark, *_stream_dirs(spark, source_dir, "stream_late_arrivals"))
 
 
 def stream_daily_delivery_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    from delaylens.streaming import feed as streams
-
     return streams.stream_daily_delivery_counts(spark, *_stream_dirs(spark, source_dir, "stream_daily_delivery_counts"))
 
 
 def stream_latest_status_by_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    from delaylens.streaming import feed as streams
-
     return streams.stream_latest_status_by_warehouse(
         spark, *_stream_dirs(spark, source_dir, "stream_latest_status_by_warehouse")
     )
@@ -508,31 +458,21 @@ def stream_latest_status_by_warehouse(spark: SparkSession, source_dir: str) -> D
 
 
 def _pipeline_dir(spark: SparkSession, source_dir: str, job: str) -> str:
-    import hashlib
-
-    from delaylens.sources.tables import work_dir
-
     return f"{work_dir(spark, job)}/{hashlib.sha1(source_dir.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 def etl_raw_to_star(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    from delaylens.plans import etl
-
     return etl.etl_raw_to_star(spark, source_dir, output_dir or _pipeline_dir(spark, source_dir, "etl_raw_to_star"))
 
 
 def publish_kpi_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs the ETL into the job folder, then publishes the nine KPI datasets from its star tables."""
-    from delaylens.plans import etl
-
     star_dir = _pipeline_dir(spark, source_dir, "etl_raw_to_star")
     etl.etl_raw_to_star(spark, source_dir, star_dir)
     return etl.publish_kpi_views(spark, star_dir, _pipeline_dir(spark, source_dir, "publish_kpi_views"))
 
 
 def refresh_dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
-    from delaylens.plans import etl
-
     star_dir = _pipeline_dir(spark, source_dir, "etl_raw_to_star")
     views_dir = _pipeline_dir(spark, source_dir, "publish_kpi_views")
     etl.etl_raw_to_star(spark, source_dir, star_dir)
@@ -541,8 +481,6 @@ def refresh_dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def build_shipment_extract(spark: SparkSession, source_dir: str, min_rows: int = 10000) -> DataFrame:
-    from delaylens.plans import etl
-
     clean = clean_inputs(spark, source_dir).as_dict()
     return etl.build_shipment_extract(
         spark, clean, _pipeline_dir(spark, source_dir, "build_shipment_extract"), min_rows=min_rows
@@ -551,8 +489,6 @@ def build_shipment_extract(spark: SparkSession, source_dir: str, min_rows: int =
 
 def load_typed_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """ETL to the star schema, export it as CSV, then load those exports strictly into typed tables."""
-    from delaylens.plans import etl
-
     star_dir = _pipeline_dir(spark, source_dir, "etl_raw_to_star")
     csv_dir = _pipeline_dir(spark, source_dir, "load_typed_tables") + "/exports"
     etl.etl_raw_to_star(spark, source_dir, star_dir)

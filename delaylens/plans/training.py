@@ -20,7 +20,6 @@ from delaylens.functions.parsing import WHITE_SPACE
 from delaylens.operators import features as fx
 from delaylens.operators import models as mx
 from delaylens.plans.inputs import mart_rows
-from delaylens.sources.tables import work_dir
 
 log = logging.getLogger(__name__)
 
@@ -160,7 +159,3 @@ def bundle_exists(spark: SparkSession, bundle_dir: str) -> bool:
 
 def metrics_json(report: DataFrame) -> str:
     return json.dumps([r.asDict() for r in report.collect()])
-
-
-def default_output_dir(spark: SparkSession) -> str:
-    return work_dir(spark, "train_delay_model")
