@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens.operators import cleaning, dashboard, enrich, kpis, quality, reports
+from delaylens.operators.updates import apply_shipment_updates
 from delaylens.schemas import TABLES
 from delaylens.sources.tables import (
     RAW_TABLE_NAMES,
@@ -39,10 +40,6 @@ STAR_NAMES = {
 MART_NAME = "mart_shipment_analytics"
 
 
-class NegativeValuesError(ValueError):
-    """Raised when a cleaned numeric column that must not be negative has negatives."""
-
-
 def etl_raw_to_star(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
     """Gate, clean, repair labels, write six star tables and the mart, and report label counts."""
     previous = read_optional_outputs(spark, output_dir, [*STAR_NAMES.values(), MART_NAME])
@@ -259,3 +256,17 @@ def export_raw_csv(raw: dict[str, DataFrame], csv_dir: str) -> None:
     for name, df in raw.items():
         spec = TABLES[name]
         df.select(*spec.names).write.mode("overwrite").option("header", True).csv(table_path(csv_dir, spec.source, "csv"))
+
+
+def merge_shipment_updates(spark: SparkSession, shipments: DataFrame, feed: DataFrame, table_dir: str) -> DataFrame:
+    """Replace the shipments table at `table_dir` with the export merged with the change feed.
+
+    The merge is a pure function of the export and the whole feed (newest
+    record per shipment wins, repeated copies collapse), so a stopped run is
+    simply run again: no record is lost and none is applied twice. The merged
+    rows are checkpointed first, so the table can be replaced even when the
+    export was read from it.
+    """
+    merged = apply_shipment_updates(shipments, feed).checkpoint()
+    write_table(merged, table_dir)
+    return spark.read.parquet(table_dir)

@@ -322,8 +322,12 @@ def risk_by_priority(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def apply_shipment_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merges the change feed into the repaired shipments and replaces the job's current shipments table."""
     t = clean_inputs(spark, source_dir)
-    return updates.apply_shipment_updates(cleaning.repair_delay_labels(t.shipments), feed(spark, source_dir))
+    table_dir = _pipeline_dir(spark, source_dir, "apply_shipment_updates") + "/fact_shipments"
+    return etl.merge_shipment_updates(
+        spark, cleaning.repair_delay_labels(t.shipments), feed(spark, source_dir), table_dir
+    )
 
 
 def shipment_state_as_of(
