@@ -2,11 +2,12 @@
 
 Joins are written fact-first. The two facts (shipments, orders) meet on
 order_id; both can be pre-partitioned on it by the cleaning dedupe so the
-join is shuffle-free on the fact side. Dimension joins are plain equi-joins:
-suppliers and warehouses are fixed-size, so Spark's size-checked automatic
-broadcast picks them up, and products/inventory (which grow with the data)
-are left to the planner and AQE, with AQE's skew-join split covering hot
-products and the hub warehouse.
+join is shuffle-free on the fact side. Suppliers and warehouses are
+fixed-size, so Spark's size-checked automatic broadcast picks them up.
+Products and stock rows grow with the data and popular products are hot
+keys: those joins go through `skew_aware_join`, which relies on AQE's
+skew-join split when it is on and splits hot keys into a bounded broadcast
+join itself when it is off.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.functions.measures import IN_TRANSIT
+from delaylens.operators.joins import skew_aware_join
 
 
 def shipment_base(
@@ -59,11 +61,12 @@ def shipment_base(
         .drop(F.col("o.order_id"))
         .join(sup, "supplier_id", "inner")
         .join(wh, "warehouse_id", "inner")
-        .join(prod, "product_id", "inner")
     )
+    # Products and stock rows grow with the data and popular products are hot keys.
+    joined = skew_aware_join(joined, prod, ["product_id"], "inner", key_source=shipments)
     if inventory is not None:
         inv = inventory.select("product_id", "warehouse_id", "on_hand_units", "reserved_units", "reorder_point")
-        joined = joined.join(inv, ["product_id", "warehouse_id"], "left")
+        joined = skew_aware_join(joined, inv, ["product_id", "warehouse_id"], "left", key_source=shipments)
     else:
         joined = joined.withColumns(
             {
@@ -218,7 +221,7 @@ def shipment_extract(
 def flag_order_stockouts(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     """stockout_flag = on-hand stock at the order's (product, warehouse) < quantity; NULL without stock."""
     inv = inventory.select("product_id", "warehouse_id", "on_hand_units")
-    return orders.join(inv, ["product_id", "warehouse_id"], "left").select(
+    return skew_aware_join(orders, inv, ["product_id", "warehouse_id"], "left").select(
         "order_id",
         "product_id",
         "warehouse_id",

@@ -1,0 +1,82 @@
+"""Equi-joins that stay balanced when a few keys hold a large share of the rows.
+
+When adaptive execution with skew-join splitting is on, Spark already splits
+oversized shuffle partitions at run time, and a plain join is best. When it is
+off, `skew_aware_join` splits the probe side itself: keys whose share of a
+seeded sample of the probe side exceeds a threshold are "hot". Hot rows are
+joined against only the matching build rows, which are broadcast; that side
+is bounded by `max_hot_keys` keys and the build side holds at most
+`max_build_rows_per_key` rows per key (a checked promise, e.g. a unique
+dimension key), so the broadcast never grows with the data. All other rows go
+through the normal shuffle join. The two parts are disjoint by key, so their
+union is exactly the plain join.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def adaptive_skew_join_enabled(df: DataFrame) -> bool:
+    conf = df.sparkSession.conf
+    aqe = conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    skew = conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
+    return aqe and skew
+
+
+def hot_keys(
+    df: DataFrame, keys: list[str], sample_fraction: float, min_sampled_rows: int, max_hot_keys: int, seed: int = 17
+) -> list[tuple]:
+    """Keys with at least `min_sampled_rows` rows in a seeded sample, most frequent first, at most `max_hot_keys`."""
+    counts = (
+        df.select(*keys)
+        .sample(fraction=sample_fraction, seed=seed)
+        .where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= min_sampled_rows)
+        .orderBy(F.col("_n").desc())
+        .limit(max_hot_keys)
+    )
+    return [tuple(r[k] for k in keys) for r in counts.collect()]
+
+
+def skew_aware_join(
+    probe: DataFrame,
+    build: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    sample_fraction: float = 0.01,
+    min_sampled_rows: int = 10_000,
+    max_hot_keys: int = 1_000,
+    max_build_rows_per_key: int = 1,
+    force_split: bool = False,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """probe JOIN build USING keys (inner or left), splitting hot probe keys into a broadcast join.
+
+    `max_build_rows_per_key` is verified on the hot part of the build side before
+    it is broadcast; if the promise does not hold the plain join is used.
+    `key_source` is a cheaper DataFrame with the probe side's key distribution
+    (for example the fact table before earlier joins) to sample hot keys from.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skew_aware_join supports inner and left joins")
+    if adaptive_skew_join_enabled(probe) and not force_split:
+        return probe.join(build, keys, how)
+    hot = hot_keys(key_source if key_source is not None else probe, keys, sample_fraction, min_sampled_rows, max_hot_keys)
+    if not hot:
+        return probe.join(build, keys, how)
+    spark = probe.sparkSession
+    key_schema = probe.select(*keys).schema
+    hot_df = F.broadcast(spark.createDataFrame(hot, key_schema))
+    hot_build = build.join(hot_df, keys, "left_semi")
+    widest = hot_build.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if widest > max_build_rows_per_key:
+        return probe.join(build, keys, how)
+    hot_part = probe.join(hot_df, keys, "left_semi").join(F.broadcast(hot_build), keys, how)
+    cold_part = probe.join(hot_df, keys, "left_anti").join(build.join(hot_df, keys, "left_anti"), keys, how)
+    return hot_part.unionByName(cold_part)

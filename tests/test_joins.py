@@ -1,0 +1,56 @@
+import random
+
+
+def _rows(df):
+    return sorted(tuple("" if v is None else str(v) for v in r) for r in df.collect())
+
+from delaylens.operators.joins import adaptive_skew_join_enabled, hot_keys, skew_aware_join
+
+
+def _skewed(spark):
+    rng = random.Random(5)
+    # One product holds about a third of the rows (made-up keys for the test).
+    probe = [(i, "P-HOT" if i % 3 == 0 else f"P{rng.randrange(40)}", f"W{i % 4}") for i in range(3000)]
+    probe += [(9000, None, "W1")]
+    build = [(f"P{i}", f"name {i}") for i in range(35)] + [("P-HOT", "hot name")]
+    stock = [(f"P{i}", f"W{w}", i * w) for i in range(40) for w in range(4)] + [("P-HOT", "W0", 5)]
+    return (
+        spark.createDataFrame(probe, "id long, product_id string, warehouse_id string"),
+        spark.createDataFrame(build, "product_id string, product_name string"),
+        spark.createDataFrame(stock, "product_id string, warehouse_id string, on_hand long"),
+    )
+
+
+def test_hot_keys_found_from_sample(spark):
+    probe, _, _ = _skewed(spark)
+    assert hot_keys(probe, ["product_id"], 0.5, 200, 10) == [("P-HOT",)]
+
+
+def test_split_join_equals_plain_join(spark):
+    probe, build, stock = _skewed(spark)
+    for how in ("inner", "left"):
+        plain = probe.join(build, ["product_id"], how)
+        split = skew_aware_join(probe, build, ["product_id"], how, sample_fraction=0.5, min_sampled_rows=200,
+                                force_split=True)
+        assert _rows(split) == _rows(plain.select(*split.columns))
+    keys = ["product_id", "warehouse_id"]
+    plain = probe.join(stock, keys, "left")
+    split = skew_aware_join(probe, stock, keys, "left", sample_fraction=0.5, min_sampled_rows=100, force_split=True)
+    assert _rows(split) == _rows(plain.select(*split.columns))
+
+
+def test_split_join_falls_back_when_build_key_repeats(spark):
+    probe, build, _ = _skewed(spark)
+    doubled = build.unionByName(build.where("product_id = 'P-HOT'"))
+    plain = probe.join(doubled, ["product_id"], "inner")
+    split = skew_aware_join(probe, doubled, ["product_id"], "inner", sample_fraction=0.5, min_sampled_rows=200,
+                            force_split=True)
+    assert _rows(split) == _rows(plain.select(*split.columns))
+
+
+def test_plain_join_when_adaptive_skew_handling_is_on(spark):
+    probe, build, _ = _skewed(spark)
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert adaptive_skew_join_enabled(probe)
+    out = skew_aware_join(probe, build, ["product_id"], "inner", sample_fraction=0.5, min_sampled_rows=200)
+    assert "Union" not in out._jdf.queryExecution().optimizedPlan().toString()
