@@ -155,36 +155,62 @@ def apply_delay_rates_report(rows: DataFrame, rates: DataFrame) -> DataFrame:
     return apply_delay_rates(rows, rates).select("shipment_id", *[f for f, _ in RATE_FEATURES])
 
 
-def exact_median(df: DataFrame, column: str, accuracy: int = 1_000_000) -> float | None:
-    """Exact median (mean of the two middle values for even counts) without sorting all rows in one task.
+def exact_medians(df: DataFrame, columns: list[str], accuracy: int = 1_000_000) -> dict[str, float | None]:
+    """Exact medians (mean of the two middle values for even counts) of several columns in three jobs.
 
-    An approximate quantile sketch (rank error n/accuracy) brackets the middle
-    ranks; only values inside that bracket are counted per distinct value.
+    An approximate quantile sketch per column (rank error n/accuracy) brackets
+    the middle ranks; one pass counts the values below each bracket, and only
+    the distinct values inside the brackets (a bounded set) are counted and
+    brought to the driver to pick the exact middle values.
     """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
     eps = 3.0 / accuracy
-    stats = values.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("q"),
+    probs = [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)]
+    vals = {c: F.col(c).cast("double") for c in columns}
+    first = df.agg(
+        *[F.count(vals[c]).alias(f"n_{i}") for i, c in enumerate(columns)],
+        *[F.percentile_approx(vals[c], probs, accuracy).alias(f"q_{i}") for i, c in enumerate(columns)],
+    ).first()
+    brackets = {c: first[f"q_{i}"] for i, c in enumerate(columns) if first[f"n_{i}"]}
+    counts = {c: first[f"n_{i}"] for i, c in enumerate(columns)}
+    if not brackets:
+        return {c: None for c in columns}
+    below_row = df.agg(
+        *[F.count_if(vals[c] < F.lit(lo)).alias(f"b_{i}") for i, (c, (lo, _)) in enumerate(brackets.items())]
     ).first()
-    n = stats["n"]
-    if not n:
-        return None
-    lo, hi = stats["q"]
-    below = values.where(F.col("v") < lo).count()
-    window = values.where((F.col("v") >= lo) & (F.col("v") <= hi)).groupBy("v").count().orderBy("v").collect()
-    targets = [(n - 1) // 2, n // 2]  # zero-based ranks of the middle value(s)
-    picked = []
-    for t in targets:
-        pos = below
-        for row in window:
-            if pos + row["count"] > t:
-                picked.append(row["v"])
-                break
-            pos += row["count"]
-    if len(picked) != 2:
-        raise RuntimeError(f"median bracket missed for {column}")
-    return (picked[0] + picked[1]) / 2.0
+    below = {c: below_row[f"b_{i}"] for i, c in enumerate(brackets)}
+    inside = df.select(
+        F.explode(
+            F.array(
+                *[
+                    F.when(vals[c].between(lo, hi), F.struct(F.lit(c).alias("c"), vals[c].alias("v")))
+                    for c, (lo, hi) in brackets.items()
+                ]
+            )
+        ).alias("x")
+    ).where(F.col("x").isNotNull())
+    window_counts: dict[str, list[tuple[float, int]]] = {c: [] for c in brackets}
+    for row in inside.groupBy("x.c", "x.v").count().collect():
+        window_counts[row["c"]].append((row["v"], row["count"]))
+    medians: dict[str, float | None] = {c: None for c in columns}
+    for c in brackets:
+        n = counts[c]
+        picked = []
+        for target in ((n - 1) // 2, n // 2):  # zero-based ranks of the middle value(s)
+            pos = below[c]
+            for value, k in sorted(window_counts[c]):
+                if pos + k > target:
+                    picked.append(value)
+                    break
+                pos += k
+        if len(picked) != 2:
+            raise RuntimeError(f"median bracket missed for {c}")
+        medians[c] = (picked[0] + picked[1]) / 2.0
+    return medians
+
+
+def exact_median(df: DataFrame, column: str, accuracy: int = 1_000_000) -> float | None:
+    """Exact median of one column (see exact_medians)."""
+    return exact_medians(df, [column], accuracy)[column]
 
 
 @dataclass
@@ -222,7 +248,7 @@ def fit_feature_statistics(train: DataFrame) -> FeatureStats:
     ).first()
     means = {c: moments[f"m_{c}"] for c in NUMERIC}
     scales = {c: (moments[f"s_{c}"] if moments[f"s_{c}"] else 1.0) for c in NUMERIC}
-    medians = {c: exact_median(train, c) for c in NUMERIC}
+    medians = exact_medians(train, list(NUMERIC))
     return FeatureStats(
         modes={c: modes.get(c) for c in CATEGORICAL},
         categories={c: widths.get(c, 0) for c in CATEGORICAL},

@@ -8,7 +8,6 @@ executor then re-reads checkpoint files instead of recomputing the joins.
 
 from __future__ import annotations
 
-import json
 import logging
 from dataclasses import dataclass
 
@@ -157,5 +156,3 @@ def bundle_exists(spark: SparkSession, bundle_dir: str) -> bool:
         return False
 
 
-def metrics_json(report: DataFrame) -> str:
-    return json.dumps([r.asDict() for r in report.collect()])

@@ -132,3 +132,14 @@ def test_rates_are_train_only_and_unseen_keys_get_global(spark):
     assert r.category_historical_delay_rate == 1.0
     no_global = rates.where(F.col("feature") != "global_delay_rate")
     assert features.apply_delay_rates(unseen, no_global).first().supplier_historical_delay_rate == 0.4
+
+
+def test_exact_medians_of_several_columns_match_brute_force(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice([None, rng.randrange(5)]), rng.gauss(3, 2), None) for _ in range(301)]
+    df = spark.createDataFrame(rows, "a int, b double, c double")
+    got = features.exact_medians(df, ["a", "b", "c"], accuracy=40)
+    for i, col in enumerate(["a", "b"]):
+        s = sorted(float(r[i]) for r in rows if r[i] is not None)
+        assert got[col] == (s[(len(s) - 1) // 2] + s[len(s) // 2]) / 2
+    assert got["c"] is None
