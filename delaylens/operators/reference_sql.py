@@ -109,19 +109,19 @@ D = "shipment_status = 'delivered'"
 L = "(shipment_status = 'delivered' AND is_delayed = TRUE)"
 OT = "(shipment_status = 'delivered' AND is_delayed = FALSE)"
 LD = f"({L} AND delay_days IS NOT NULL)"
-AVG_LATE = rnd(f"sum(CASE WHEN {LD} THEN delay_days END)", f"count_if({LD})")
+AVG_LATE = rnd(f"sum(CASE WHEN {LD} THEN delay_days END)", f"count(CASE WHEN {LD} THEN 1 END)")
 
 
 def _cnt(cond: str) -> str:
-    return f"CAST(count_if({cond}) AS BIGINT)"
+    return f"CAST(count(CASE WHEN {cond} THEN 1 END) AS BIGINT)"
 
 
 DELIVERY_OVERVIEW_BODY = f"""
 SELECT CAST(count(*) AS BIGINT) AS total_shipments, {_cnt(D)} AS delivered_shipments,
   {_cnt("shipment_status = 'in_transit'")} AS in_transit_shipments, {_cnt(L)} AS delayed_shipments,
-  {pct(f"count_if({OT})", f"count_if({D})")} AS on_time_delivery_rate_pct,
-  {pct(f"count_if({L})", f"count_if({D})")} AS delayed_delivery_rate_pct,
-  {rnd(f"sum(CASE WHEN {D} AND delay_days IS NOT NULL THEN delay_days END)", f"count_if({D} AND delay_days IS NOT NULL)")}
+  {pct(f"count(CASE WHEN {OT} THEN 1 END)", f"count(CASE WHEN {D} THEN 1 END)")} AS on_time_delivery_rate_pct,
+  {pct(f"count(CASE WHEN {L} THEN 1 END)", f"count(CASE WHEN {D} THEN 1 END)")} AS delayed_delivery_rate_pct,
+  {rnd(f"sum(CASE WHEN {D} AND delay_days IS NOT NULL THEN delay_days END)", f"count(CASE WHEN {D} AND delay_days IS NOT NULL THEN 1 END)")}
     AS avg_delivery_variance_days,
   {AVG_LATE} AS avg_delay_days,
   CAST(sum(order_value_eur) AS DECIMAL(24,2)) AS total_order_value_eur
@@ -133,9 +133,9 @@ SUPPLIER_RELIABILITY_BODY = f"""
 SELECT supplier_id, any_value(supplier_name) AS supplier_name, any_value(supplier_country) AS supplier_country,
   any_value(reliability_band) AS reliability_band, any_value(reliability_score) AS reliability_score,
   CAST(count(*) AS BIGINT) AS total_shipments, {_cnt(D)} AS delivered_shipments, {_cnt(L)} AS delayed_shipments,
-  {pct(f"count_if({OT})", f"count_if({D})")} AS on_time_delivery_rate_pct, {AVG_LATE} AS avg_delay_days,
-  {rnd(f"70000 * count_if({OT}) + 30 * CAST(any_value(reliability_score) * 1000 AS HUGEINT) * count_if({D})",
-       f"1000 * count_if({D})")} AS supplier_reliability_score_pct
+  {pct(f"count(CASE WHEN {OT} THEN 1 END)", f"count(CASE WHEN {D} THEN 1 END)")} AS on_time_delivery_rate_pct, {AVG_LATE} AS avg_delay_days,
+  {rnd(f"70000 * count(CASE WHEN {OT} THEN 1 END) + 30 * CAST(any_value(reliability_score) * 1000 AS HUGEINT) * count(CASE WHEN {D} THEN 1 END)",
+       f"1000 * count(CASE WHEN {D} THEN 1 END)")} AS supplier_reliability_score_pct
 FROM base GROUP BY supplier_id"""
 
 SUPPLIER_RELIABILITY_SQL = PREFIX + SUPPLIER_RELIABILITY_BODY
@@ -145,8 +145,8 @@ SELECT warehouse_id, any_value(warehouse_name) AS warehouse_name, any_value(ware
   any_value(warehouse_state) AS warehouse_state, any_value(overload_risk_band) AS overload_risk_band,
   any_value(daily_capacity_units) AS daily_capacity_units, CAST(count(*) AS BIGINT) AS total_shipments,
   {_cnt(L)} AS delayed_shipments, {_cnt("warehouse_overload_flag")} AS overload_flagged_shipments,
-  {pct(f"count_if({L})", f"count_if({D})")} AS delay_rate_pct,
-  {pct("count_if(warehouse_overload_flag)", "count(*)")} AS overload_flag_rate_pct,
+  {pct(f"count(CASE WHEN {L} THEN 1 END)", f"count(CASE WHEN {D} THEN 1 END)")} AS delay_rate_pct,
+  {pct("count(CASE WHEN warehouse_overload_flag THEN 1 END)", "count(*)")} AS overload_flag_rate_pct,
   {AVG_LATE} AS avg_delay_days
 FROM base GROUP BY warehouse_id"""
 
@@ -166,7 +166,7 @@ INVENTORY_STOCKOUT_RISK_SQL = "WITH " + CLEAN + STOCK_RISK_BODY
 
 MONTHLY_DELAY_TRENDS_BODY = f"""
 SELECT delivery_month, CAST(count(*) AS BIGINT) AS total_shipments, {_cnt(D)} AS delivered_shipments,
-  {_cnt(L)} AS delayed_shipments, {pct(f"count_if({L})", f"count_if({D})")} AS delay_rate_pct,
+  {_cnt(L)} AS delayed_shipments, {pct(f"count(CASE WHEN {L} THEN 1 END)", f"count(CASE WHEN {D} THEN 1 END)")} AS delay_rate_pct,
   {AVG_LATE} AS avg_delay_days, CAST(sum(order_value_eur) AS DECIMAL(24,2)) AS total_order_value_eur
 FROM base GROUP BY delivery_month"""
 
@@ -174,7 +174,7 @@ MONTHLY_DELAY_TRENDS_SQL = PREFIX + MONTHLY_DELAY_TRENDS_BODY
 
 CATEGORY_DELAYS_BODY = f"""
 SELECT category, CAST(count(*) AS BIGINT) AS total_shipments, {_cnt(D)} AS delivered_shipments,
-  {_cnt(L)} AS delayed_shipments, {pct(f"count_if({L})", f"count_if({D})")} AS delay_rate_pct,
+  {_cnt(L)} AS delayed_shipments, {pct(f"count(CASE WHEN {L} THEN 1 END)", f"count(CASE WHEN {D} THEN 1 END)")} AS delay_rate_pct,
   {AVG_LATE} AS avg_delay_days, {_cnt("stockout_flag")} AS stockout_flagged_shipments,
   CAST(sum(order_value_eur) AS DECIMAL(24,2)) AS total_order_value_eur
 FROM base GROUP BY category"""
@@ -201,14 +201,14 @@ HIGH_RISK_SHIPMENTS_SQL = PREFIX + HIGH_RISK_BODY
 
 CARRIER_DELAY_PERFORMANCE_SQL = PREFIX + f"""
 SELECT carrier, CAST(count(*) AS BIGINT) AS total_shipments, {_cnt(D)} AS delivered_shipments,
-  {_cnt(L)} AS delayed_shipments, {pct(f"count_if({L})", f"count_if({D})")} AS delay_rate_pct,
+  {_cnt(L)} AS delayed_shipments, {pct(f"count(CASE WHEN {L} THEN 1 END)", f"count(CASE WHEN {D} THEN 1 END)")} AS delay_rate_pct,
   {AVG_LATE} AS avg_delay_days
 FROM base GROUP BY carrier"""
 
 SUPPLIER_MONTHLY_TRENDS_SQL = PREFIX + f"""
 SELECT supplier_id, delivery_month, any_value(supplier_name) AS supplier_name, CAST(count(*) AS BIGINT) AS total_shipments,
   {_cnt(D)} AS delivered_shipments, {_cnt(L)} AS delayed_shipments,
-  {pct(f"count_if({L})", f"count_if({D})")} AS delay_rate_pct, {AVG_LATE} AS avg_delay_days
+  {pct(f"count(CASE WHEN {L} THEN 1 END)", f"count(CASE WHEN {D} THEN 1 END)")} AS delay_rate_pct, {AVG_LATE} AS avg_delay_days
 FROM base GROUP BY supplier_id, delivery_month"""
 
 WAREHOUSE_DAILY_UTILIZATION_SQL = PREFIX + f"""
@@ -222,7 +222,7 @@ FROM (SELECT warehouse_id, ship_date, CAST(count(*) AS BIGINT) AS shipments,
 
 REGION_ON_TIME_SQL = PREFIX + f"""
 SELECT customer_region, {_cnt(D)} AS delivered_shipments,
-  {pct(f"count_if({OT})", f"count_if({D})")} AS on_time_delivery_rate_pct, {AVG_LATE} AS avg_delay_days
+  {pct(f"count(CASE WHEN {OT} THEN 1 END)", f"count(CASE WHEN {D} THEN 1 END)")} AS on_time_delivery_rate_pct, {AVG_LATE} AS avg_delay_days
 FROM base GROUP BY customer_region"""
 
 PRIORITY_DELAYS_SQL = PREFIX + f"""
@@ -307,8 +307,8 @@ SLICER_CATEGORIES_SQL = PREFIX + "\nSELECT DISTINCT category FROM base"
 
 SLICED_KPIS_SQL = PREFIX + f"""
 SELECT CAST(count(*) AS BIGINT) AS total_shipments, {_cnt(D)} AS delivered_shipments, {_cnt(L)} AS delayed_shipments,
-  {pct(f"count_if({OT})", f"count_if({D})")} AS on_time_delivery_rate_pct,
-  {pct(f"count_if({L})", f"count_if({D})")} AS delayed_delivery_rate_pct,
+  {pct(f"count(CASE WHEN {OT} THEN 1 END)", f"count(CASE WHEN {D} THEN 1 END)")} AS on_time_delivery_rate_pct,
+  {pct(f"count(CASE WHEN {L} THEN 1 END)", f"count(CASE WHEN {D} THEN 1 END)")} AS delayed_delivery_rate_pct,
   {AVG_LATE} AS avg_delay_days, CAST(sum(order_value_eur) AS DECIMAL(24,2)) AS total_order_value_eur
 FROM base"""
 
@@ -333,7 +333,7 @@ RULE_BASED_DELAY_RISK_SQL = PREFIX + f"\nSELECT shipment_id, CAST({_RISK} AS DOU
 RULE_RISK_CALIBRATION_SQL = PREFIX + f"""
 , scored AS (SELECT *, CAST({_RISK} AS DECIMAL(10,5)) AS risk FROM base WHERE {D})
 SELECT CAST(floor(risk * 10) AS DOUBLE) / 10 AS risk_bucket, {_cnt(D)} AS delivered_shipments, {_cnt(L)} AS delayed_shipments,
-  {pct(f"count_if({L})", f"count_if({D})")} AS observed_delay_rate_pct,
+  {pct(f"count(CASE WHEN {L} THEN 1 END)", f"count(CASE WHEN {D} THEN 1 END)")} AS observed_delay_rate_pct,
   {rnd("sum(CAST(risk * 100000 AS BIGINT))", "1000 * count(*)")} AS mean_predicted_risk_pct
 FROM scored WHERE risk IS NOT NULL GROUP BY floor(risk * 10)"""
 
@@ -367,20 +367,20 @@ FROM (SELECT *, CAST(actual_delivery_date - p AS INTEGER) AS d FROM (
   SELECT *, coalesce(promised_delivery_date, CAST(ship_date + INTERVAL 5 DAY AS DATE)) AS p FROM c_shipments) x) y"""
 
 AUDIT_DELAY_LABELS_SQL = "WITH " + CLEAN + """
-SELECT CAST(count_if(shipment_status = 'delivered' AND d IS NOT NULL AND is_delayed IS NOT NULL
-                     AND is_delayed <> (d > 0)) AS BIGINT) AS inconsistent_delay_labels
+SELECT CAST(count(CASE WHEN shipment_status = 'delivered' AND d IS NOT NULL AND is_delayed IS NOT NULL
+                     AND is_delayed <> (d > 0) THEN 1 END) AS BIGINT) AS inconsistent_delay_labels
 FROM (SELECT *, coalesce(CAST(actual_delivery_date - promised_delivery_date AS INTEGER), delay_days) AS d
       FROM c_shipments) x"""
 
 AUDIT_STORED_LABELS_SQL = "WITH " + CLEAN + """
-SELECT CAST(count_if(shipment_status = 'delivered' AND delay_days IS NOT NULL
-                     AND is_delayed IS DISTINCT FROM (delay_days > 0)) AS BIGINT) AS inconsistent_delay_labels
+SELECT CAST(count(CASE WHEN shipment_status = 'delivered' AND delay_days IS NOT NULL
+                     AND is_delayed IS DISTINCT FROM (delay_days > 0) THEN 1 END) AS BIGINT) AS inconsistent_delay_labels
 FROM c_shipments"""
 
 RAW_DELAY_PROFILE_SQL = "WITH " + CLEAN + f"""
 SELECT CAST(count(*) AS BIGINT) AS delivered_shipments,
-  {pct("count_if(is_delayed = TRUE)", "count(*)")} AS delayed_percentage,
-  {rnd("sum(CASE WHEN is_delayed = TRUE THEN delay_days END)", "count_if(is_delayed = TRUE AND delay_days IS NOT NULL)")}
+  {pct("count(CASE WHEN is_delayed = TRUE THEN 1 END)", "count(*)")} AS delayed_percentage,
+  {rnd("sum(CASE WHEN is_delayed = TRUE THEN delay_days END)", "count(CASE WHEN is_delayed = TRUE AND delay_days IS NOT NULL THEN 1 END)")}
     AS average_delay_days_for_late_shipments
 FROM c_shipments WHERE shipment_status = 'delivered'"""
 
@@ -410,8 +410,8 @@ TABLE_ROW_COUNTS_SQL = "WITH " + CLEAN + "\n" + "\nUNION ALL ".join(
 )
 
 CHECK_NON_NEGATIVE_SQL = "WITH " + CLEAN + "\n" + "\nUNION ALL ".join(
-    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count_if({c} < 0) AS BIGINT) AS negative_values, "
-    f"count_if({c} < 0) = 0 AS passed FROM c_{t}"
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(CASE WHEN {c} < 0 THEN 1 END) AS BIGINT) AS negative_values, "
+    f"count(CASE WHEN {c} < 0 THEN 1 END) = 0 AS passed FROM c_{t}"
     for t, c in (
         ("suppliers", "reliability_score"),
         ("suppliers", "standard_lead_time_days"),
@@ -442,12 +442,12 @@ ORPHAN_COUNTS_SQL = "WITH " + CLEAN + "\n" + "\nUNION ALL ".join(
 )
 
 CHECK_ROW_INVARIANTS_SQL = "WITH " + CLEAN + """
-SELECT 'reserved_exceeds_on_hand' AS rule_name, CAST(count_if(reserved_units > on_hand_units) AS BIGINT) AS violations
+SELECT 'reserved_exceeds_on_hand' AS rule_name, CAST(count(CASE WHEN reserved_units > on_hand_units THEN 1 END) AS BIGINT) AS violations
 FROM c_inventory
-UNION ALL SELECT 'delivered_without_actual_date', CAST(count_if(shipment_status = 'delivered'
-  AND actual_delivery_date IS NULL) AS BIGINT) FROM c_shipments
-UNION ALL SELECT 'in_transit_with_outcome', CAST(count_if(shipment_status = 'in_transit' AND (actual_delivery_date
-  IS NOT NULL OR delay_days IS NOT NULL OR is_delayed IS NOT NULL)) AS BIGINT) FROM c_shipments"""
+UNION ALL SELECT 'delivered_without_actual_date', CAST(count(CASE WHEN shipment_status = 'delivered'
+  AND actual_delivery_date IS NULL THEN 1 END) AS BIGINT) FROM c_shipments
+UNION ALL SELECT 'in_transit_with_outcome', CAST(count(CASE WHEN shipment_status = 'in_transit' AND (actual_delivery_date
+  IS NOT NULL OR delay_days IS NOT NULL OR is_delayed IS NOT NULL) THEN 1 END) AS BIGINT) FROM c_shipments"""
 
 CHECK_ALTERNATE_KEYS_SQL = "WITH " + CLEAN + """
 SELECT 'inventory' AS table_name, 'product_id,warehouse_id' AS key_columns, CAST(count(*) AS BIGINT) AS duplicate_keys
@@ -514,7 +514,7 @@ REFRESHED_DELIVERY_OVERVIEW_SQL = (
 
 CARRIER_MONTHLY_TRENDS_SQL = PREFIX + f"""
 SELECT carrier, delivery_month, CAST(count(*) AS BIGINT) AS total_shipments, {_cnt(D)} AS delivered_shipments,
-  {_cnt(L)} AS delayed_shipments, {pct(f"count_if({L})", f"count_if({D})")} AS delay_rate_pct, {AVG_LATE} AS avg_delay_days
+  {_cnt(L)} AS delayed_shipments, {pct(f"count(CASE WHEN {L} THEN 1 END)", f"count(CASE WHEN {D} THEN 1 END)")} AS delay_rate_pct, {AVG_LATE} AS avg_delay_days
 FROM base GROUP BY carrier, delivery_month"""
 
 WAREHOUSE_OVERLOAD_DAYS_SQL = PREFIX + f"""
@@ -535,7 +535,7 @@ lags AS (SELECT warehouse_id, CAST(DATE '1970-01-01' + CAST(floor(epoch(event_ti
 SELECT warehouse_id, event_date, CAST(count(*) AS BIGINT) AS records,
   {rnd("sum(lag)", "count(*) * CAST(3600000000 AS BIGINT)")} AS avg_lag_hours,
   CAST(max(lag) AS DOUBLE) / 3600000000 AS max_lag_hours,
-  CAST(count_if(lag > 48 * CAST(3600000000 AS BIGINT)) AS BIGINT) AS late_captured_records
+  CAST(count(CASE WHEN lag > 48 * CAST(3600000000 AS BIGINT) THEN 1 END) AS BIGINT) AS late_captured_records
 FROM lags GROUP BY 1, 2"""
 
 

@@ -19,7 +19,7 @@ FROM feed WHERE epoch_us(extracted_at) - epoch_us(event_time) > 48 * 3600 * CAST
 
 STREAM_DAILY_DELIVERY_COUNTS_SQL = f"""WITH {DISTINCT_FEED}
 SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch(event_time) / 86400) AS INTEGER) AS DATE) AS event_date, warehouse_id,
-  CAST(count(*) AS BIGINT) AS delivered_updates, CAST(count_if(is_delayed = TRUE) AS BIGINT) AS late_updates,
+  CAST(count(*) AS BIGINT) AS delivered_updates, CAST(count(CASE WHEN is_delayed = TRUE THEN 1 END) AS BIGINT) AS late_updates,
   {rnd("sum(delay_days)", "count(delay_days)")} AS avg_delay_days
 FROM feed WHERE change_type = 'upsert' AND shipment_status = 'delivered'
 GROUP BY 1, 2"""
