@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylens import __version__
 from delaylens.schemas import SHIPMENT_UPDATES, TABLES, TableSpec
 
 log = logging.getLogger(__name__)
@@ -111,8 +112,15 @@ def read_optional_outputs(spark: SparkSession, folder: str, names: list[str]) ->
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A folder for a job's outputs under the cluster's shared checkpoint directory."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """A folder for a job's outputs under the cluster's shared checkpoint directory.
+
+    The configured spark.checkpoint.dir is preferred: it is stable across
+    applications, so a restarted streaming job finds its own checkpoint again.
+    The context's checkpoint folder (one per application) is the fallback.
+    Outputs are kept per library version, so a newer release never resumes
+    from state written by an older one.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise ValueError("spark.checkpoint.dir is not set; jobs write their outputs under it")
-    return f"{base.rstrip('/')}/delaylens/{job}"
+    return f"{base.rstrip('/')}/delaylens-{__version__}/{job}"
