@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylens.llm import language, passages, rules, simhash
+from delaylens.llm import chat, contamination, language, lines, mixing, passages, privacy, quality, rules, simhash
 from delaylens.sources.tables import table_path
 
 
@@ -39,3 +39,39 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
     found = language.identify_languages(docs, training=~held_out())
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", F.size("languages").alias("n_languages"))
+
+
+def graded_ratings(labels: DataFrame) -> DataFrame:
+    """The two yes/no ratings as one grade: how many a document passed, good quality and not toxic."""
+    return labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
+
+
+def ordinal_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade and selection of every document."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return quality.classify_quality(docs, graded_ratings(read(spark, folder, "labels"))).drop("text")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line that repeats an earlier one, with that line's place."""
+    return lines.repeated_lines(read(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with other values."""
+    return contamination.contaminated_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def private_values(spark: SparkSession, folder: str, key: str = "trial key") -> DataFrame:
+    """Every document's text with pseudonyms for personal values; pass a secret key for data that leaves the house."""
+    return privacy.pseudonymise(read(spark, folder, "documents"), key).select("doc_id", "text", "n_private")
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation from the point of view of each speaker."""
+    return chat.rotate_perspectives(read(spark, folder, "conversations"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of one training run in their reading order."""
+    return mixing.mix_sources(read(spark, folder, "documents")).select("doc_id", "source", "n_tokens", "epoch", "block_order")

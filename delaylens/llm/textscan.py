@@ -17,6 +17,7 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 CHUNK_BYTES = 2_000_000
+BLOCK_RANGES = 16_384
 
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -45,11 +46,19 @@ def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
-    """A hash of values[start:end] for each range, the same wherever the range lies."""
-    power, inverse = powers(base, len(values) + 1)
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * power[: len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    """A hash of values[start:end] for each of the ascending ranges, the same wherever the range lies.
+
+    Ranges are taken in blocks, so that prefix sums stay small and in cache.
+    """
+    out = np.empty(len(starts), dtype=np.uint64)
+    for i in range(0, len(starts), BLOCK_RANGES):
+        first, last = starts[i : i + BLOCK_RANGES], ends[i : i + BLOCK_RANGES]
+        part = values[first[0] : last[-1]].astype(np.uint64) + np.uint64(1)
+        power, inverse = powers(base, len(part) + 1)
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum(part * power[: len(part)], out=sums[1:])
+        out[i : i + BLOCK_RANGES] = (sums[last - first[0]] - sums[first - first[0]]) * inverse[first - first[0]]
+    return mix(out)
 
 
 @dataclass
@@ -118,7 +127,7 @@ def split_words(texts: Texts, separators: np.ndarray = SPACE) -> Words:
     after[:-1] |= ~solid[1:]
     starts, ends = np.flatnonzero(solid & before), np.flatnonzero(solid & after) + 1
     row = np.searchsorted(texts.offsets, starts, side="right") - 1
-    hashes = range_hashes(texts.data.astype(np.uint64) + np.uint64(1), starts, ends, BYTE_BASE)
+    hashes = range_hashes(texts.data, starts, ends, BYTE_BASE)
     return Words(starts, ends, row, hashes)
 
 
