@@ -4,7 +4,7 @@ Ratios are rounded half away from zero in integer arithmetic, so results do
 not depend on binary floating point or on Spark's decimal-division scale: a
 value n/d rounded to k places is sign(n) * ((2 * 10^k * |n| + d) div (2 * d))
 units of 10^-k. Inputs must be integral (counts, sums of integers or unscaled
-decimals); the denominator must be positive, else the result is NULL.
+decimals); the result is NULL when the denominator is 0 or NULL.
 """
 
 from __future__ import annotations
@@ -43,15 +43,16 @@ def sum_where(cond: Column, value: Column) -> Column:
 
 
 def rounded_ratio(num: Column, den: Column, places: int = 2) -> Column:
-    """num/den rounded half away from zero to `places` decimals as a double; NULL when den <= 0 or NULL."""
+    """num/den rounded half away from zero to `places` decimals as a double; NULL when den is 0 or NULL."""
     scale = 10**places
+    negative = (num < 0) != (den < 0)
     n = num.cast("decimal(38,0)")
-    d = den.cast("decimal(38,0)")
+    d = F.abs(den.cast("decimal(38,0)"))
     a = F.lit(2 * scale).cast("decimal(38,0)") * F.abs(n) + d
     b = F.lit(2).cast("decimal(38,0)") * d
     # (a - a mod b) is an exact multiple of b, so the division below is exact.
     units = ((a - a % b) / b).cast("decimal(38,0)")
-    signed = F.when(n < 0, -units).otherwise(units)
+    signed = F.when(negative, -units).otherwise(units)
     return F.when(d > 0, (signed.cast("double") / F.lit(float(scale))))
 
 

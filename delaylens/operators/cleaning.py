@@ -55,11 +55,13 @@ def clean_table(raw: DataFrame, name: str, cluster_by: list[str] | None = None)
     three purposes: parsing runs in parallel even when an export arrives as one
     unsplittable file, the whole-row dedupe needs no second shuffle (equal rows
     share their key), and a later join or aggregate on the same key reuses the
-    partitioning.
+    partitioning. A table whose key is hot on the other side of a join should
+    not be clustered (an empty `cluster_by`): Spark splits a hot key only where
+    the join itself asks for the shuffle.
     """
     spec = TABLES[name]
-    keys = cluster_by or [spec.key]
-    clustered = raw.repartition(*[_clean_text_of(spec, k) for k in keys])
+    keys = [spec.key] if cluster_by is None else cluster_by
+    clustered = raw.repartition(*[_clean_text_of(spec, k) for k in keys]) if keys else raw
     return normalize_columns(clustered, spec).dropDuplicates()
 
 

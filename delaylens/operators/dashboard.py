@@ -134,9 +134,8 @@ def stockout_matrix(stock_risk: DataFrame) -> DataFrame:
     """High-risk positions per (warehouse, category), long form; empty cells are absent."""
     return (
         stock_risk.where(F.col("stockout_risk_level") == "high")
-        .groupBy("warehouse_id", "category")
+        .groupBy("warehouse_id", "warehouse_name", "category")
         .agg(
-            F.first("warehouse_name").alias("warehouse_name"),
             F.count(F.lit(1)).cast("bigint").alias("high_risk_positions"),
         )
         .select("warehouse_id", "warehouse_name", "category", "high_risk_positions")
@@ -169,3 +168,21 @@ def risk_cards(base: DataFrame, critical_days: int = 7) -> DataFrame:
 
 def risk_by_priority(high_risk: DataFrame) -> DataFrame:
     return high_risk.groupBy("priority", "risk_level").agg(F.count(F.lit(1)).cast("bigint").alias("shipments"))
+
+
+def dashboard_warehouse_ranking(bottlenecks: DataFrame) -> DataFrame:
+    """The warehouse page's table: worst delay rate first (NULL rates on top), with state and capacity."""
+    return bottlenecks.drop("overload_flagged_shipments").orderBy(
+        F.col("delay_rate_pct").desc_nulls_first(), F.col("warehouse_id").asc_nulls_last()
+    )
+
+
+def dashboard_review_queue(high_risk: DataFrame) -> DataFrame:
+    """Every high-risk shipment, most urgent first, with the order date and category that the slicers filter on."""
+    rank = F.when(F.col("risk_level") == "critical", 0).when(F.col("risk_level") == "high", 1).otherwise(2)
+    return high_risk.orderBy(
+        rank,
+        F.col("delay_days").desc_nulls_last(),
+        F.col("order_value_eur").desc_nulls_first(),
+        F.col("shipment_id").asc_nulls_last(),
+    ).drop("order_quantity", "reliability_band", "overload_risk_band")

@@ -5,9 +5,8 @@ order_id; both can be pre-partitioned on it by the cleaning dedupe so the
 join is shuffle-free on the fact side. Suppliers and warehouses are
 fixed-size, so Spark's size-checked automatic broadcast picks them up.
 Products and stock rows grow with the data and popular products are hot
-keys: those joins go through `skew_aware_join`, which relies on AQE's
-skew-join split when it is on and splits hot keys into a bounded broadcast
-join itself when it is off.
+keys, so neither side of those joins is partitioned on them beforehand:
+adaptive execution can then split the partitions that hold a hot key.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.functions.measures import IN_TRANSIT
-from delaylens.operators.joins import skew_aware_join
 
 
 def shipment_base(
@@ -63,10 +61,10 @@ def shipment_base(
         .join(wh, "warehouse_id", "inner")
     )
     # Products and stock rows grow with the data and popular products are hot keys.
-    joined = skew_aware_join(joined, prod, ["product_id"], "inner", key_source=shipments)
+    joined = joined.join(prod, "product_id", "inner")
     if inventory is not None:
         inv = inventory.select("product_id", "warehouse_id", "on_hand_units", "reserved_units", "reorder_point")
-        joined = skew_aware_join(joined, inv, ["product_id", "warehouse_id"], "left", key_source=shipments)
+        joined = joined.join(inv, ["product_id", "warehouse_id"], "left")
     else:
         joined = joined.withColumns(
             {
@@ -221,7 +219,7 @@ def shipment_extract(
 def flag_order_stockouts(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     """stockout_flag = on-hand stock at the order's (product, warehouse) < quantity; NULL without stock."""
     inv = inventory.select("product_id", "warehouse_id", "on_hand_units")
-    return skew_aware_join(orders, inv, ["product_id", "warehouse_id"], "left").select(
+    return orders.join(inv, ["product_id", "warehouse_id"], "left").select(
         "order_id",
         "product_id",
         "warehouse_id",

@@ -2,7 +2,9 @@
 
 Every KPI is one hash aggregate with conditional counts, so Spark computes a
 partial aggregate before the shuffle and only one row per group and task
-crosses the network. Rates and means are exact (see functions.measures).
+crosses the network. Names and other attributes of a supplier or warehouse are
+grouped on together with its unique id, because taking the first text value of
+a group would sort the rows. Rates and means are exact (see functions.measures).
 """
 
 from __future__ import annotations
@@ -54,11 +56,7 @@ def delivery_overview(base: DataFrame) -> DataFrame:
 
 def supplier_reliability(base: DataFrame, on_time_weight: int = 70, score_weight: int = 30) -> DataFrame:
     """Per-supplier performance with the blended score (0.7 on-time rate + 0.3 rated score) x 100."""
-    agg = base.groupBy("supplier_id").agg(
-        F.first("supplier_name").alias("supplier_name"),
-        F.first("supplier_country").alias("supplier_country"),
-        F.first("reliability_band").alias("reliability_band"),
-        F.first("reliability_score").alias("reliability_score"),
+    agg = base.groupBy("supplier_id", "supplier_name", "supplier_country", "reliability_band", "reliability_score").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_shipments"),
         count_where(is_delivered()).alias("delivered_shipments"),
         count_where(is_late()).alias("delayed_shipments"),
@@ -86,12 +84,9 @@ def supplier_reliability(base: DataFrame, on_time_weight: int = 70, score_weight
 
 def warehouse_bottlenecks(base: DataFrame) -> DataFrame:
     """Per-warehouse delay and overload rates."""
-    agg = base.groupBy("warehouse_id").agg(
-        F.first("warehouse_name").alias("warehouse_name"),
-        F.first("warehouse_city").alias("warehouse_city"),
-        F.first("warehouse_state").alias("warehouse_state"),
-        F.first("overload_risk_band").alias("overload_risk_band"),
-        F.first("daily_capacity_units").alias("daily_capacity_units"),
+    agg = base.groupBy(
+        "warehouse_id", "warehouse_name", "warehouse_city", "warehouse_state", "overload_risk_band", "daily_capacity_units"
+    ).agg(
         F.count(F.lit(1)).cast("bigint").alias("total_shipments"),
         count_where(is_delivered()).alias("_delivered"),
         count_where(is_late()).alias("delayed_shipments"),
@@ -270,8 +265,7 @@ def carrier_delay_performance(base: DataFrame) -> DataFrame:
 
 
 def supplier_monthly_trends(base: DataFrame) -> DataFrame:
-    agg = base.groupBy("supplier_id", "delivery_month").agg(
-        F.first("supplier_name").alias("supplier_name"),
+    agg = base.groupBy("supplier_id", "supplier_name", "delivery_month").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_shipments"),
         count_where(is_delivered()).alias("delivered_shipments"),
         count_where(is_late()).alias("delayed_shipments"),
@@ -291,8 +285,7 @@ def supplier_monthly_trends(base: DataFrame) -> DataFrame:
 
 def warehouse_daily_utilization(base: DataFrame) -> DataFrame:
     """Units shipped per warehouse and ship day against the warehouse's daily capacity."""
-    agg = base.groupBy("warehouse_id", "ship_date").agg(
-        F.first("daily_capacity_units").alias("daily_capacity_units"),
+    agg = base.groupBy("warehouse_id", "ship_date", "daily_capacity_units").agg(
         F.count(F.lit(1)).cast("bigint").alias("shipments"),
         F.coalesce(F.sum(F.col("order_quantity").cast("bigint")), F.lit(0)).cast("bigint").alias("units_shipped"),
     )
@@ -379,9 +372,7 @@ def carrier_monthly_trends(base: DataFrame) -> DataFrame:
 
 def warehouse_overload_days(base: DataFrame) -> DataFrame:
     """Warehouse ship days whose shipped units exceed the daily capacity, with that day's delivery lateness."""
-    agg = base.groupBy("warehouse_id", "ship_date").agg(
-        F.first("warehouse_name").alias("warehouse_name"),
-        F.first("daily_capacity_units").alias("daily_capacity_units"),
+    agg = base.groupBy("warehouse_id", "ship_date", "warehouse_name", "daily_capacity_units").agg(
         F.coalesce(F.sum(F.col("order_quantity").cast("bigint")), F.lit(0)).cast("bigint").alias("units_shipped"),
         count_where(is_delivered()).alias("delivered_shipments"),
         count_where(is_late()).alias("delayed_shipments"),
@@ -398,3 +389,53 @@ def warehouse_overload_days(base: DataFrame) -> DataFrame:
         "delayed_shipments",
         pct(F.col("delayed_shipments"), F.col("delivered_shipments")).alias("delay_rate_pct"),
     )
+
+
+def region_category_delays(base: DataFrame) -> DataFrame:
+    """Delay rate and mean lateness per customer region and product category, NULL being a value of its own."""
+    agg = base.groupBy("customer_region", "category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("total_shipments"),
+        count_where(is_delivered()).alias("delivered_shipments"),
+        count_where(is_late()).alias("delayed_shipments"),
+        late_delay_mean().alias("avg_delay_days"),
+    )
+    return agg.select(
+        "customer_region",
+        "category",
+        "total_shipments",
+        "delivered_shipments",
+        "delayed_shipments",
+        pct(F.col("delayed_shipments"), F.col("delivered_shipments")).alias("delay_rate_pct"),
+        "avg_delay_days",
+    )
+
+
+def supplier_dispatch_lag(base: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Days from order to ship date per supplier against its lead time, and how often late deliveries left late."""
+    days = F.datediff("ship_date", "order_date")
+    lead = suppliers.select(F.col("supplier_id").alias("_supplier_id"), "standard_lead_time_days")
+    rows = (
+        base.select("supplier_id", "supplier_name", "shipment_status", "is_delayed", days.alias("_days"))
+        .join(lead, F.col("supplier_id") == F.col("_supplier_id"), "left")
+        .withColumn("_late", F.col("_days") > F.col("standard_lead_time_days"))
+    )
+    agg = rows.groupBy("supplier_id", "supplier_name", "standard_lead_time_days").agg(
+        F.count(F.lit(1)).cast("bigint").alias("total_shipments"),
+        mean_rounded(F.sum("_days"), F.count("_days")).alias("avg_dispatch_days"),
+        F.count("_late").cast("bigint").alias("compared_shipments"),
+        count_where(F.col("_late")).alias("late_dispatches"),
+        count_where(is_late() & F.col("_late")).alias("delayed_after_late_dispatch"),
+        count_where(is_late() & ~F.col("_late")).alias("delayed_after_timely_dispatch"),
+    )
+    return agg.select(
+        "supplier_id",
+        "supplier_name",
+        "standard_lead_time_days",
+        "total_shipments",
+        "avg_dispatch_days",
+        "compared_shipments",
+        "late_dispatches",
+        pct(F.col("late_dispatches"), F.col("compared_shipments")).alias("late_dispatch_rate_pct"),
+        "delayed_after_late_dispatch",
+        "delayed_after_timely_dispatch",
+    )

@@ -93,10 +93,11 @@ def _one_row(left: DataFrame, right: DataFrame) -> DataFrame:
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in left.columns + right.columns])
 
 
-def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Repeated primary-key values per table (exact text comparison; NULL keys ignored)."""
+def check_unique_keys(tables: dict[str, DataFrame], names: list[str] | None = None) -> DataFrame | None:
+    """Repeated primary-key values per table (exact text comparison; NULL keys ignored); None if `names` is empty."""
     frames = []
-    for name, spec in TABLES.items():
+    for name in TABLES if names is None else names:
+        spec = TABLES[name]
         report = _duplicate_report(tables[name], spec.key)
         frames.append(
             report.select(
@@ -107,7 +108,7 @@ def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
                 (F.col("duplicate_values") == 0).alias("passed"),
             )
         )
-    return _union(frames)
+    return _union(frames) if frames else None
 
 
 def _orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
@@ -124,10 +125,10 @@ def _orphan_report(child: DataFrame, child_col: str, parent: DataFrame, parent_c
     return _one_row(count, _bounded_examples(orphans, "_v"))
 
 
-def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """The ten relationships: child rows with a NULL or unknown parent key, with up to five examples."""
+def check_foreign_keys(tables: dict[str, DataFrame], relationships: list[tuple] | None = None) -> DataFrame | None:
+    """Child rows with a NULL or unknown parent key, with up to five examples; by default for all ten relationships."""
     frames = []
-    for child, child_col, parent, parent_col in FOREIGN_KEYS:
+    for child, child_col, parent, parent_col in FOREIGN_KEYS if relationships is None else relationships:
         report = _orphan_report(tables[child], child_col, tables[parent], parent_col)
         frames.append(
             report.select(
@@ -140,7 +141,7 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
                 (F.col("violating_rows") == 0).alias("passed"),
             )
         )
-    return _union(frames)
+    return _union(frames) if frames else None
 
 
 def validate_sources(spark: SparkSession, tables: dict[str, DataFrame | None]) -> DataFrame:
@@ -153,40 +154,45 @@ def validate_sources(spark: SparkSession, tables: dict[str, DataFrame | None]) -
         "passed",
         F.col("missing_columns").alias("examples"),
     )
-    present = all(tables.get(n) is not None for n in TABLES) and all(
-        set(spec.names) <= set(tables[n].columns) for n, spec in TABLES.items()
-    )
-    if not present:
-        return shape
-    keys = check_unique_keys(tables).select(
-        F.lit("unique_key").alias("check_name"),
-        "table_name",
-        F.col("key_column").alias("column_name"),
-        F.col("duplicate_values").alias("violations"),
-        "passed",
-        "examples",
-    )
-    fks = check_foreign_keys(tables).select(
-        F.lit("foreign_key").alias("check_name"),
-        F.col("child_table").alias("table_name"),
-        F.col("child_column").alias("column_name"),
-        F.col("violating_rows").alias("violations"),
-        "passed",
-        "examples",
-    )
-    return _union([shape, keys, fks])
+    have = {(n, c) for n, df in tables.items() if df is not None for c in df.columns}
+    keys = check_unique_keys(tables, [n for n, spec in TABLES.items() if (n, spec.key) in have])
+    fks = check_foreign_keys(tables, [fk for fk in FOREIGN_KEYS if {fk[:2], fk[2:]} <= have])
+    reports = [
+        shape,
+        keys and keys.select(
+            F.lit("unique_key").alias("check_name"),
+            "table_name",
+            F.col("key_column").alias("column_name"),
+            F.col("duplicate_values").alias("violations"),
+            "passed",
+            "examples",
+        ),
+        fks and fks.select(
+            F.lit("foreign_key").alias("check_name"),
+            F.col("child_table").alias("table_name"),
+            F.col("child_column").alias("column_name"),
+            F.col("violating_rows").alias("violations"),
+            "passed",
+            "examples",
+        ),
+    ]
+    unchecked = [("unique_key", n, spec.key) for n, spec in TABLES.items() if (n, spec.key) not in have]
+    unchecked += [("foreign_key", *fk[:2]) for fk in FOREIGN_KEYS if not {fk[:2], fk[2:]} <= have]
+    if unchecked:
+        reports.append(spark.createDataFrame([(*check, 1, False, []) for check in unchecked], shape.schema))
+    return _union([r for r in reports if r is not None])
 
 
 def gate(report: DataFrame, what: str) -> DataFrame:
-    """Raise SourceValidationError if any row of a check report failed; else return the report.
+    """Raise SourceValidationError naming every failed row of a check report; else return the report.
 
-    Only the failing rows (at most a few dozen report rows) reach the driver.
+    The report (a few dozen rows) is evaluated once and returned as it was read.
     """
-    failed = report.where(~F.col("passed")).collect()
+    rows = report.collect()
+    failed = [r for r in rows if not r["passed"]]
     if failed:
-        details = "; ".join(str(r.asDict()) for r in failed[:10])
-        raise SourceValidationError(f"{what} failed: {details}")
-    return report
+        raise SourceValidationError(f"{what} failed: " + "; ".join(str(r.asDict()) for r in failed))
+    return report.sparkSession.createDataFrame(rows, report.schema)
 
 
 # ---------------------------------------------------------------- typed tables
@@ -407,7 +413,7 @@ def operational_sanity(
         "top_delay_reasons",
         "_late",
     )
-    row = report.select("shipment_rows", "delivered_rows", "_late").first()
+    row = report.first()
     rows, delivered, late = row["shipment_rows"], row["delivered_rows"], row["_late"]
     if rows < min_rows:
         raise OperationalSanityError(f"only {rows} shipments, need at least {min_rows}")
@@ -416,4 +422,4 @@ def operational_sanity(
     rate = late / delivered
     if not (min_rate <= rate <= max_rate):
         raise OperationalSanityError(f"delay rate {rate:.4f} outside [{min_rate}, {max_rate}]")
-    return report.drop("_late")
+    return shipments.sparkSession.createDataFrame([row], report.schema).drop("_late")

@@ -40,7 +40,7 @@ def clean_inputs(spark: SparkSession, folder: str) -> CleanTables:
     return CleanTables(
         suppliers=clean_table(raw["suppliers"], "suppliers"),
         warehouses=clean_table(raw["warehouses"], "warehouses"),
-        products=clean_table(raw["products"], "products"),
+        products=clean_table(raw["products"], "products", []),
         inventory=clean_table(raw["inventory"], "inventory"),
         orders=clean_table(raw["orders"], "orders", FACT_KEY),
         shipments=clean_table(raw["shipments"], "shipments", FACT_KEY),

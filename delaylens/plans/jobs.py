@@ -437,7 +437,8 @@ def _stream_dirs(spark: SparkSession, source_dir: str, job: str) -> tuple[str, s
     base = f"{work_dir(spark, job)}/{tag}"
     # A glob, so the stream accepts the feed as one file or as a folder of part files.
     feed_glob = table_path(source_dir, "shipment_updates") + "*"
-    return feed_glob, f"{base}/output", f"{base}/checkpoint"
+    number = streams.feed_generation(spark, feed_glob, f"{base}/files")
+    return feed_glob, f"{base}/{number}/output", f"{base}/{number}/checkpoint"
 
 
 def stream_dedupe_updates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -513,3 +514,23 @@ def warehouse_overload_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return updates.feed_lag_profile(feed(spark, source_dir))
+
+
+def region_category_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.region_category_delays(_kpi_base(spark, source_dir))
+
+
+def supplier_dispatch_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.supplier_dispatch_lag(_kpi_base(spark, source_dir), clean_suppliers(spark, source_dir))
+
+
+def category_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.category_ranking(category_delays(spark, source_dir))
+
+
+def dashboard_review_queue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.dashboard_review_queue(high_risk_shipments(spark, source_dir))
+
+
+def dashboard_warehouse_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.dashboard_warehouse_ranking(warehouse_bottlenecks(spark, source_dir))

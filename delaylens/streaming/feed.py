@@ -4,21 +4,24 @@ The feed is read as a file stream with its fixed schema. Each job keeps its
 progress and state in a checkpoint folder, so a restarted query resumes where
 it stopped without emitting or counting a record twice.
 
-Deduplication keys on (update_id, extracted_at): copies of a record are
-byte-identical, so they share extracted_at, and a watermark on extracted_at
-(capture time, not event time) lets Spark expire the dedupe state. Records are
-never dropped for a late event_time; only a copy of an already captured record
-can fall behind the capture-time watermark.
+Records may arrive any time after they happened or were captured, so nothing is
+expired by a watermark: the ids already seen are state that grows with the
+feed. That state is kept in RocksDB, on the executors' disks and in the
+checkpoint, and each job filters the feed before it removes copies, so it
+remembers only the ids that it reports on.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens.functions.measures import mean_rounded
 from delaylens.schemas import SHIPMENT_UPDATES
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 FEED_COLUMNS = [f.name for f in SHIPMENT_UPDATES.fields]
 
 
@@ -29,15 +32,46 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def dedupe_feed(stream: DataFrame, capture_delay: str = "14 days") -> DataFrame:
-    """Each change record once, with dedupe state bounded by a capture-time watermark."""
-    return stream.withWatermark("extracted_at", capture_delay).dropDuplicates(["update_id", "extracted_at"])
+def dedupe_feed(stream: DataFrame) -> DataFrame:
+    """Each change record once, however late a copy or the record itself arrives."""
+    return stream.dropDuplicates(["update_id"])
+
+
+def feed_generation(spark: SparkSession, feed_path: str, folder: str) -> int:
+    """How often files of the feed were replaced; a job starts afresh, with new state and output, for each generation.
+
+    A file stream never reads a path twice, so a replaced file would go unnoticed. The path, size and modification time
+    of every file seen are kept under `folder`. Added files continue the generation; a changed one begins the next.
+    """
+    files = spark.read.format("binaryFile").load(feed_path).select("path", "length", "modificationTime")
+    try:
+        known = spark.read.parquet(f"{folder}/generation=*").select("path", "length", "modificationTime", F.col("number"))
+        number = known.agg(F.max("number")).first()[0]
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        files.withColumn("number", F.lit(0)).write.parquet(f"{folder}/generation=0")
+        return 0
+    latest = known.where(F.col("number") == number).drop("number")
+    same_path = files.join(latest.select("path").distinct(), "path", "left_semi")
+    if not same_path.join(latest, ["path", "length", "modificationTime"], "left_anti").isEmpty():
+        number += 1
+        latest = latest.limit(0)
+    added = files.join(latest, "path", "left_anti")
+    added.withColumn("number", F.lit(number)).write.mode("append").parquet(f"{folder}/generation={number}")
+    return number
 
 
 def _run(query_builder, checkpoint: str, trigger_once: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
-    q = writer.start()
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)  # read when the query starts
+    try:
+        q = writer.start()
+    finally:
+        conf.unset(STATE_STORE) if before is None else conf.set(STATE_STORE, before)
     q.awaitTermination()
     if q.exception():
         raise q.exception()
@@ -57,8 +91,7 @@ def stream_late_arrivals(
     """Append records captured more than `max_lag_hours` after their event to a separate folder."""
     lag_micros = F.unix_micros("extracted_at") - F.unix_micros("event_time")
     late = (
-        dedupe_feed(read_feed_stream(spark, feed_path))
-        .where(lag_micros > F.lit(max_lag_hours * 3600 * 1_000_000))
+        dedupe_feed(read_feed_stream(spark, feed_path).where(lag_micros > F.lit(max_lag_hours * 3600 * 1_000_000)))
         .select(
             "update_id",
             "shipment_id",
@@ -80,8 +113,10 @@ def stream_daily_delivery_counts(spark: SparkSession, feed_path: str, output: st
     which a replayed batch overwrites, and the newest version of each group is
     read back, so restarts never double count.
     """
-    delivered = dedupe_feed(read_feed_stream(spark, feed_path)).where(
-        (F.col("change_type") == "upsert") & (F.col("shipment_status") == "delivered")
+    delivered = dedupe_feed(
+        read_feed_stream(spark, feed_path).where(
+            (F.col("change_type") == "upsert") & (F.col("shipment_status") == "delivered")
+        )
     )
     event_date = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / F.lit(86400)).cast("int"))
     counts = delivered.groupBy(event_date.alias("event_date"), "warehouse_id").agg(
@@ -118,7 +153,7 @@ def stream_latest_status_by_warehouse(spark: SparkSession, feed_path: str, outpu
     shipments whose newest record changed to its own batch folder. The final
     counts take each shipment's newest version across batches.
     """
-    stream = dedupe_feed(read_feed_stream(spark, feed_path))
+    stream = read_feed_stream(spark, feed_path)  # a repeated record doesn't change the newest one
     record = F.struct(
         F.col("event_time"), F.col("update_id"), F.col("warehouse_id"), F.col("change_type"), F.col("shipment_status")
     )

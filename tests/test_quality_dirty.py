@@ -76,7 +76,9 @@ def test_source_gate_raises_on_duplicate_keys_and_missing_columns(spark):
     with pytest.raises(quality.SourceValidationError):
         quality.gate(report, "source validation")
     raw["warehouses"] = raw["warehouses"].drop("city")
-    shape = {r.table_name: r for r in quality.validate_sources(spark, raw).collect()}
+    rows = quality.validate_sources(spark, raw).collect()
+    assert len(rows) == 22
+    shape = {r.table_name: r for r in rows if r.check_name == "shape"}
     assert shape["warehouses"].examples == ["city"] and not shape["warehouses"].passed
 
 
