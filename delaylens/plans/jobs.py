@@ -383,31 +383,21 @@ def train_forest(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.predict(training.fit_forest(data), data.test)
 
 
-def rule_based_test_predictions(spark: SparkSession, source_dir: str, threshold: float = 0.5) -> DataFrame:
-    """The rule-based delay probability as a classifier over the test split (probability >= threshold is late)."""
-    split = features.stratified_split(modeling_frame(spark, source_dir)).where(F.col("split") == "test")
-    risk = rule_based_delay_risk(spark, source_dir)
-    return split.join(risk, "shipment_id", "inner").select(
-        "shipment_id",
-        "delayed_flag",
-        F.col("delay_risk").alias("probability"),
-        F.when(F.col("delay_risk").isNull(), F.lit(None).cast("int"))
-        .when(F.col("delay_risk") >= threshold, F.lit(1))
-        .otherwise(F.lit(0))
-        .alias("prediction"),
-    )
+def forest_test_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The forest's predictions for the test rows, computed once however often a metric reads them."""
+    return train_forest(spark, source_dir).checkpoint()
 
 
 def confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.confusion_matrix(rule_based_test_predictions(spark, source_dir))
+    return models.confusion_matrix(forest_test_predictions(spark, source_dir))
 
 
 def classification_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.classification_metrics(models.confusion_matrix(rule_based_test_predictions(spark, source_dir)))
+    return models.classification_metrics(models.confusion_matrix(forest_test_predictions(spark, source_dir)))
 
 
 def roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.roc_auc(rule_based_test_predictions(spark, source_dir))
+    return models.roc_auc(forest_test_predictions(spark, source_dir))
 
 
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
