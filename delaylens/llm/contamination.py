@@ -30,12 +30,13 @@ def placeholder(word: Column) -> Column:
 
 
 def template_windows(texts: DataFrame, key: str, window: int) -> DataFrame:
-    """key, words, position and hash of every run of `window` template tokens."""
+    """key, position, hash and words of every run of `window` template tokens."""
     tokens = F.transform("words", lambda w: F.xxhash64(F.coalesce(placeholder(w), w)))
     split = texts.select(key, words_of(F.col("text").cast("string")).alias("words")).where(F.size("words") >= window)
     hashed = split.select(key, "words", tokens.alias("tokens"))
     runs = F.transform(F.sequence(F.lit(1), F.size("tokens") - (window - 1)), lambda i: F.xxhash64(F.slice("tokens", i, window)))
-    return hashed.select(key, "words", F.posexplode(runs).alias("position", "run"))
+    return hashed.select(key, "words", F.posexplode(runs).alias("position", "run")).select(
+        key, "position", "run", F.slice("words", F.col("position") + 1, window).alias("words"))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_share: float = 0.5) -> DataFrame:
@@ -47,12 +48,12 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     """
     items = benchmark.select("item_id", "text").distinct()
     known = template_windows(items, "item_id", window).select(
-        "item_id", F.col("position").alias("item_position"), "run", F.slice("words", F.col("position") + 1, window).alias("item_words")).checkpoint()
+        "item_id", F.col("position").alias("item_position"), "run", F.col("words").alias("item_words")).checkpoint()
     count = known.count()
     sizes = known.groupBy("item_id").agg(F.countDistinct("item_position").alias("n_windows"))
     side = F.broadcast(known) if count <= MOST_BROADCAST_WINDOWS else known
     matched = template_windows(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", window).join(side, "run")
-    slots = F.filter(F.zip_with("item_words", F.slice("words", F.col("position") + 1, window), lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
+    slots = F.filter(F.zip_with("item_words", "words", lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
                      lambda p: placeholder(p.a).isNotNull())
     # one alignment of an item with a document: its windows keep their distance
     aligned = (matched.select("doc_id", "item_id", "item_position", (F.col("position") - F.col("item_position")).alias("shift"), slots.alias("slots"))
