@@ -43,6 +43,7 @@ RATE_FEATURES = (
 NUMERIC = BASE_NUMERIC + tuple(f for f, _ in RATE_FEATURES)
 TARGET = "delayed_flag"
 DEFAULT_GLOBAL_RATE = 0.4
+MOST_BROADCAST_RATES = 500_000
 
 
 def modeling_frame(mart: DataFrame) -> DataFrame:
@@ -137,67 +138,113 @@ def historical_delay_rates(train: DataFrame) -> DataFrame:
 
 def apply_delay_rates(rows: DataFrame, rates: DataFrame, default_global: float = DEFAULT_GLOBAL_RATE) -> DataFrame:
     """Adds the three rate columns; unseen or NULL keys get the global rate (or `default_global`)."""
-    global_rows = rates.where(F.col("feature") == "global_delay_rate").select("delay_rate").collect()
-    global_rate = global_rows[0]["delay_rate"] if global_rows else default_global
+    known = rates.agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.when(F.col("feature") == "global_delay_rate", F.col("delay_rate"))).alias("overall")
+    ).first()
+    overall = F.lit(float(default_global if known["overall"] is None else known["overall"]))
     out = rows
     for feature, key in RATE_FEATURES:
         table = rates.where(F.col("feature") == feature).select(
-            F.col("key_value").alias(f"_{feature}_key"), F.col("delay_rate").alias(f"_{feature}_rate")
-        )
-        out = out.join(table, F.col(key).cast("string") == F.col(f"_{feature}_key"), "left")
-        out = out.withColumn(feature, F.coalesce(F.col(f"_{feature}_rate"), F.lit(float(global_rate)))).drop(
-            f"_{feature}_key", f"_{feature}_rate"
+            F.col("key_value").alias("_key"), F.col("delay_rate").alias("_rate")
         )
+        table = F.broadcast(table) if known["n"] <= MOST_BROADCAST_RATES else table
+        out = out.join(table, F.col(key).cast("string") == F.col("_key"), "left")
+        out = out.withColumn(feature, F.coalesce("_rate", overall)).drop("_key", "_rate")
     return out
 
 
+def as_of_delay_rates(mart: DataFrame, default_global: float = DEFAULT_GLOBAL_RATE) -> DataFrame:
+    """The delay rates of each shipment's supplier, warehouse and category as they stood on the day it was ordered.
+
+    Only deliveries that arrived before the order date count. Keys without any get the rate of all deliveries known
+    that day, or `default_global` on days before the first one; a NULL order date gives NULL rates. Deliveries are
+    summed per key and day first, so running totals cover days, not shipments.
+    """
+    keys = F.explode(F.array(
+        *[F.struct(F.lit(f).alias("feature"), F.col(k).cast("string").alias("key_value")) for f, k in RATE_FEATURES],
+        F.struct(F.lit("global_delay_rate").alias("feature"), F.lit("").alias("key_value")),
+    )).alias("k")
+    arrived = (F.col("shipment_status") == "delivered") & F.col("actual_delivery_date").isNotNull()
+    late = F.coalesce(F.col("late_delivery_flag"), F.lit(False)).cast("bigint")
+    deliveries = mart.where(arrived).select(keys, F.col("actual_delivery_date").alias("day"), F.lit(1).alias("n"), late.alias("late"))
+    asked = mart.where("order_date is not null").select(keys, F.col("order_date").alias("day"), F.lit(0).alias("n"), F.lit(0).alias("late"))
+    daily = (deliveries.unionByName(asked).where("k.key_value is not null")
+             .groupBy("k.feature", "k.key_value", "day").agg(F.sum("n").alias("n"), F.sum("late").alias("late")))
+    earlier = Window.partitionBy("feature", "key_value").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    rates = (daily.withColumn("_n", F.sum("n").over(earlier)).withColumn("_late", F.sum("late").over(earlier))
+             .where("_n > 0").select("feature", "key_value", "day", (F.col("_late") / F.col("_n")).alias("rate"))).checkpoint()
+    small = rates.count() <= MOST_BROADCAST_RATES
+
+    def known(feature: str) -> DataFrame:
+        table = rates.where(F.col("feature") == feature).select(F.col("key_value").alias("_key"), F.col("day").alias("_day"), F.col("rate").alias("_rate"))
+        return F.broadcast(table) if small else table
+
+    out = mart.join(known("global_delay_rate"), F.col("order_date") == F.col("_day"), "left")
+    out = out.withColumn("_overall", F.when(F.col("order_date").isNotNull(), F.coalesce("_rate", F.lit(default_global)))).drop("_key", "_day", "_rate")
+    for feature, key in RATE_FEATURES:
+        out = out.join(known(feature), (F.col(key).cast("string") == F.col("_key")) & (F.col("order_date") == F.col("_day")), "left")
+        out = out.withColumn(feature, F.coalesce("_rate", "_overall")).drop("_key", "_day", "_rate")
+    return out.select("shipment_id", "order_date", *[f for f, _ in RATE_FEATURES])
+
+
 def apply_delay_rates_report(rows: DataFrame, rates: DataFrame) -> DataFrame:
     return apply_delay_rates(rows, rates).select("shipment_id", *[f for f, _ in RATE_FEATURES])
 
 
-def exact_medians(df: DataFrame, columns: list[str], accuracy: int = 1_000_000) -> dict[str, float | None]:
-    """Exact medians (mean of the two middle values for even counts) of several columns in three jobs.
+def exact_medians(
+    df: DataFrame, columns: list[str], accuracy: int = 1_000_000, most_values: int = 10_000
+) -> dict[str, float | None]:
+    """Exact medians (mean of the two middle values for even counts) of several columns.
 
-    An approximate quantile sketch per column (rank error n/accuracy) brackets
-    the middle ranks; one pass counts the values below each bracket, and only
-    the distinct values inside the brackets (a bounded set) are counted and
-    brought to the driver to pick the exact middle values.
+    Approximate quantiles (rank error n/accuracy) bracket each column's middle ranks. While a bracket holds more than
+    about `most_values` distinct values, the quantiles of the values inside it narrow it again; then those few are
+    counted and brought to the driver, however many rows there are.
     """
     eps = 3.0 / accuracy
-    probs = [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)]
     vals = {c: F.col(c).cast("double") for c in columns}
-    first = df.agg(
-        *[F.count(vals[c]).alias(f"n_{i}") for i, c in enumerate(columns)],
-        *[F.percentile_approx(vals[c], probs, accuracy).alias(f"q_{i}") for i, c in enumerate(columns)],
-    ).first()
-    brackets = {c: first[f"q_{i}"] for i, c in enumerate(columns) if first[f"n_{i}"]}
-    counts = {c: first[f"n_{i}"] for i, c in enumerate(columns)}
-    if not brackets:
-        return {c: None for c in columns}
-    below_row = df.agg(
-        *[F.count_if(vals[c] < F.lit(lo)).alias(f"b_{i}") for i, (c, (lo, _)) in enumerate(brackets.items())]
-    ).first()
-    below = {c: below_row[f"b_{i}"] for i, c in enumerate(brackets)}
-    inside = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.when(vals[c].between(lo, hi), F.struct(F.lit(c).alias("c"), vals[c].alias("v")))
-                    for c, (lo, hi) in brackets.items()
-                ]
-            )
-        ).alias("x")
-    ).where(F.col("x").isNotNull())
-    window_counts: dict[str, list[tuple[float, int]]] = {c: [] for c in brackets}
-    for row in inside.groupBy("x.c", "x.v").count().collect():
-        window_counts[row["c"]].append((row["v"], row["count"]))
+    brackets: dict[str, list[float]] = {}
+    counts, below = {}, {}
+    wide = {c: (0.5 - eps, 0.5 + eps) for c in columns}  # column -> shares of its bracket between which the middle lies
+    while wide:
+        names = list(wide)
+        inside = [F.when(vals[c].between(*brackets[c]), vals[c]) if c in brackets else vals[c] for c in names]
+        cut = df.agg(
+            *[F.count(v).alias(f"n_{i}") for i, v in enumerate(inside)],
+            *[F.percentile_approx(v, [max(0.0, wide[c][0]), min(1.0, wide[c][1])], accuracy).alias(f"q_{i}")
+              for i, (c, v) in enumerate(zip(names, inside, strict=True))],
+        ).first()
+        for i, c in enumerate(names):
+            counts.setdefault(c, cut[f"n_{i}"])
+            if cut[f"n_{i}"]:
+                brackets[c] = cut[f"q_{i}"]
+        names = [c for c in names if counts[c]]
+        if not names:
+            break
+        found = df.agg(*[x for i, c in enumerate(names) for x in (
+            F.count_if(vals[c] < F.lit(brackets[c][0])).alias(f"b_{i}"),
+            F.count_if(vals[c].between(*brackets[c])).alias(f"n_{i}"),
+            F.approx_count_distinct(F.when(vals[c].between(*brackets[c]), vals[c])).alias(f"d_{i}"),
+        )]).first()
+        wide = {}
+        for i, c in enumerate(names):
+            below[c] = found[f"b_{i}"]
+            if found[f"d_{i}"] > most_values:
+                first, last = (counts[c] - 1) // 2 - below[c], counts[c] // 2 - below[c]
+                wide[c] = (first / found[f"n_{i}"] - eps, (last + 1) / found[f"n_{i}"] + eps)
     medians: dict[str, float | None] = {c: None for c in columns}
+    if not brackets:
+        return medians
+    middle = df.select(F.explode(F.array(*[
+        F.when(vals[c].between(lo, hi), F.struct(F.lit(c).alias("c"), vals[c].alias("v"))) for c, (lo, hi) in brackets.items()
+    ])).alias("x")).where(F.col("x").isNotNull())
+    values: dict[str, list[tuple[float, int]]] = {c: [] for c in brackets}
+    for row in middle.groupBy("x.c", "x.v").count().collect():
+        values[row["c"]].append((row["v"], row["count"]))
     for c in brackets:
-        n = counts[c]
         picked = []
-        for target in ((n - 1) // 2, n // 2):  # zero-based ranks of the middle value(s)
+        for target in ((counts[c] - 1) // 2, counts[c] // 2):  # zero-based ranks of the middle value(s)
             pos = below[c]
-            for value, k in sorted(window_counts[c]):
+            for value, k in sorted(values[c]):
                 if pos + k > target:
                     picked.append(value)
                     break

@@ -539,6 +539,57 @@ SELECT warehouse_id, event_date, CAST(count(*) AS BIGINT) AS records,
 FROM lags GROUP BY 1, 2"""
 
 
+ALLOCATE_OPEN_ORDERS_SQL = "WITH " + CLEAN + """,
+claims AS (
+  SELECT o.*, CAST(greatest(coalesce(order_quantity, 0), 0) AS BIGINT) AS claim,
+    coalesce((SELECT greatest(sum(coalesce(on_hand_units, 0) - coalesce(reserved_units, 0)), 0) FROM c_inventory i
+              WHERE i.product_id = o.product_id AND i.warehouse_id = o.warehouse_id), 0) AS free
+  FROM c_orders o WHERE order_status = 'open'),
+served AS (
+  SELECT *, CAST(greatest(least(claim, free - coalesce(sum(claim) OVER (
+      PARTITION BY product_id, warehouse_id
+      ORDER BY CASE priority WHEN 'critical' THEN 0 WHEN 'expedited' THEN 1 WHEN 'standard' THEN 2 ELSE 3 END,
+        order_date NULLS LAST, order_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)), 0) AS BIGINT) AS allocated_units
+  FROM claims)
+SELECT order_id, product_id, warehouse_id, priority, order_date, order_quantity, allocated_units,
+  claim - allocated_units AS short_units,
+  CASE WHEN claim = allocated_units THEN 'full' WHEN allocated_units = 0 THEN 'none' ELSE 'partial' END AS allocation_status
+FROM served"""
+
+AS_OF_DELAY_RATES_SQL = "WITH mart AS (" + SHIPMENT_MART_SQL + """),
+known AS (
+  SELECT supplier_id, warehouse_id, category, actual_delivery_date, CASE WHEN late_delivery_flag THEN 1.0 ELSE 0.0 END AS late
+  FROM mart WHERE shipment_status = 'delivered')
+SELECT m.shipment_id, m.order_date,
+  CASE WHEN m.order_date IS NOT NULL THEN coalesce(avg(late) FILTER (k.supplier_id = m.supplier_id), avg(late), 0.4) END
+    AS supplier_historical_delay_rate,
+  CASE WHEN m.order_date IS NOT NULL THEN coalesce(avg(late) FILTER (k.warehouse_id = m.warehouse_id), avg(late), 0.4) END
+    AS warehouse_historical_delay_rate,
+  CASE WHEN m.order_date IS NOT NULL THEN coalesce(avg(late) FILTER (k.category = m.category), avg(late), 0.4) END
+    AS category_historical_delay_rate
+FROM mart m LEFT JOIN known k ON k.actual_delivery_date < m.order_date
+GROUP BY m.shipment_id, m.order_date"""
+
+BUILD_SHIPMENT_HISTORY_SQL = "WITH " + CLEAN + "," + REPAIRED + """,
+records AS (
+  SELECT * FROM shipment_updates
+  QUALIFY row_number() OVER (PARTITION BY shipment_id, event_time ORDER BY update_id DESC) = 1),
+versions AS (
+  SELECT shipment_id, NULL AS valid_from, 'upsert' AS change_type, shipment_status, promised_delivery_date,
+    actual_delivery_date, delay_days, is_delayed, delay_reason, carrier
+  FROM r_shipments
+  UNION ALL
+  SELECT r.shipment_id, r.event_time, r.change_type, r.shipment_status,
+    coalesce(r.promised_delivery_date, s.promised_delivery_date), r.actual_delivery_date, r.delay_days, r.is_delayed,
+    r.delay_reason, r.carrier
+  FROM records r JOIN r_shipments s ON r.shipment_id = s.shipment_id)
+SELECT shipment_id, valid_from, valid_to, shipment_status, promised_delivery_date, actual_delivery_date, delay_days,
+  is_delayed, delay_reason, carrier
+FROM (SELECT *, lead(valid_from) OVER (PARTITION BY shipment_id ORDER BY valid_from NULLS FIRST) AS valid_to FROM versions)
+WHERE change_type <> 'delete'"""
+
+
 def sql_by_job() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""
     out = {
@@ -597,6 +648,9 @@ def sql_by_job() -> dict[str, str]:
         "carrier_monthly_trends": CARRIER_MONTHLY_TRENDS_SQL,
         "warehouse_overload_days": WAREHOUSE_OVERLOAD_DAYS_SQL,
         "feed_lag_profile": FEED_LAG_PROFILE_SQL,
+        "allocate_open_orders": ALLOCATE_OPEN_ORDERS_SQL,
+        "as_of_delay_rates": AS_OF_DELAY_RATES_SQL,
+        "build_shipment_history": BUILD_SHIPMENT_HISTORY_SQL,
     }
     for name in TABLES:
         out[f"clean_{name}"] = clean_table_sql(name)

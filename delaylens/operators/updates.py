@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylens.functions.measures import rounded_ratio
@@ -51,6 +51,30 @@ def apply_shipment_updates(shipments: DataFrame, updates: DataFrame) -> DataFram
     return kept.withColumns(replaced).select(*shipments.columns)
 
 
+def shipment_history(shipments: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every state of each exported shipment with the time it held: valid_from (NULL for the export) to valid_to.
+
+    Each upsert opens a version, any later record closes it, and a delete opens none. Of records with the same event
+    time only the highest update_id counts, so copies and arrival order never matter.
+    """
+    values = ("promised_delivery_date", *UPSERT_COLUMNS)
+    records = updates.groupBy("shipment_id", "event_time").agg(F.max(F.struct("update_id", "change_type", *values)).alias("_r"))
+    exported = shipments.select("shipment_id", F.col("promised_delivery_date").alias("_promised"))
+    changes = records.join(exported, "shipment_id").select(
+        "shipment_id", F.col("event_time").alias("valid_from"), "_r.change_type",
+        F.coalesce("_r.promised_delivery_date", "_promised").alias("promised_delivery_date"), *[f"_r.{c}" for c in UPSERT_COLUMNS],
+    )
+    first = shipments.select(
+        "shipment_id", F.lit(None).cast("timestamp").alias("valid_from"), F.lit("upsert").alias("change_type"), *values
+    )
+    following = Window.partitionBy("shipment_id").orderBy(F.col("valid_from").asc_nulls_first())
+    versions = first.unionByName(changes).withColumn("valid_to", F.lead("valid_from").over(following))
+    return versions.where(F.col("change_type") != "delete").select(
+        "shipment_id", "valid_from", "valid_to", "shipment_status", "promised_delivery_date", "actual_delivery_date",
+        "delay_days", "is_delayed", "delay_reason", "carrier",
+    )
+
+
 def feed_captured_by(updates: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Feed records captured (extracted_at) at or before `as_of`, compared as UTC instants."""
     if as_of.tzinfo is None:

@@ -17,7 +17,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylens.operators import cleaning, dashboard, enrich, features, kpis, models, quality, reports, updates
+from delaylens.operators import allocation, cleaning, dashboard, enrich, features, kpis, models, quality, reports, updates
 from delaylens.plans import etl, training
 from delaylens.plans.inputs import (
     base_from,
@@ -28,7 +28,7 @@ from delaylens.plans.inputs import (
     mart_rows,
     raw_tables,
 )
-from delaylens.sources.tables import read_raw_table, read_raw_tables_if_present, table_path, work_dir
+from delaylens.sources.tables import read_raw_table, read_raw_tables_if_present, table_path, work_dir, write_table
 from delaylens.streaming import feed as streams
 
 
@@ -355,7 +355,7 @@ def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def historical_delay_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return training.training_data(spark, source_dir).rates
+    return features.historical_delay_rates(training.train_rows(mart_rows(spark, source_dir)))
 
 
 def apply_delay_rates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -370,7 +370,7 @@ def feature_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    return features.class_weights(training.training_data(spark, source_dir).train)
+    return features.class_weights(training.train_rows(mart_rows(spark, source_dir)))
 
 
 def train_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -524,3 +524,19 @@ def dashboard_review_queue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dashboard_warehouse_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.dashboard_warehouse_ranking(warehouse_bottlenecks(spark, source_dir))
+
+
+def allocate_open_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return allocation.allocate_open_orders(clean_orders(spark, source_dir), clean_inventory(spark, source_dir))
+
+
+def as_of_delay_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features.as_of_delay_rates(mart_rows(spark, source_dir).checkpoint())
+
+
+def build_shipment_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes every state of each shipment with its validity as a table, and returns it."""
+    export = cleaning.repair_delay_labels(clean_shipments_only(spark, source_dir))
+    path = table_path(output_dir or _pipeline_dir(spark, source_dir, "build_shipment_history"), "shipment_history")
+    write_table(updates.shipment_history(export, feed(spark, source_dir)), path)
+    return spark.read.parquet(path)

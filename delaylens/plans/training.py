@@ -35,6 +35,12 @@ class TrainingData:
     n_test: int
 
 
+def train_rows(mart: DataFrame, test_fraction: float = 0.25, seed: int = 42) -> DataFrame:
+    """The modelling rows that the split gives to training, without rates."""
+    frame = fx.modeling_frame(mart).checkpoint()
+    return fx.split_rows(frame, fx.stratified_split(frame, test_fraction, seed))[0]
+
+
 def prepare_training(spark: SparkSession, mart: DataFrame, test_fraction: float = 0.25, seed: int = 42) -> TrainingData:
     frame = fx.modeling_frame(mart).checkpoint()
     split = fx.stratified_split(frame, test_fraction, seed).checkpoint()
@@ -107,8 +113,8 @@ def train_delay_model(spark: SparkSession, mart: DataFrame, output_dir: str, thr
     positive = data.frame.agg(F.round(F.avg(F.col(fx.TARGET).cast("double")), 4).alias("r")).first()["r"]
     logistic = fit_logistic(data, stats)
     forest = fit_forest(data, stats)
-    report = _metrics_row("logistic_regression", data, mx.predict(logistic, data.test), positive).unionByName(
-        _metrics_row("random_forest", data, mx.predict(forest, data.test), positive)
+    report = _metrics_row("logistic_regression", data, mx.predict(logistic, data.test).checkpoint(), positive).unionByName(
+        _metrics_row("random_forest", data, mx.predict(forest, data.test).checkpoint(), positive)
     )
     mx.save_bundle(forest, data.rates, f"{output_dir}/bundle", threshold)
     mx.feature_importance(spark, forest).coalesce(1).write.mode("overwrite").option("header", True).csv(
