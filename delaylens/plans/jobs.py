@@ -534,6 +534,10 @@ def as_of_delay_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.as_of_delay_rates(mart_rows(spark, source_dir).checkpoint())
 
 
+def backtest_delay_model(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2026, 10, 1)) -> DataFrame:
+    return training.backtest_delay_model(mart_rows(spark, source_dir).checkpoint(), cutoff)
+
+
 def build_shipment_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes every state of each shipment with its validity as a table, and returns it."""
     export = cleaning.repair_delay_labels(clean_shipments_only(spark, source_dir))

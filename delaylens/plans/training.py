@@ -8,6 +8,7 @@ executor then re-reads checkpoint files instead of recomputing the joins.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylens.functions.measures import rounded_ratio
 from delaylens.functions.parsing import WHITE_SPACE
 from delaylens.operators import features as fx
 from delaylens.operators import models as mx
@@ -125,6 +127,42 @@ def train_delay_model(spark: SparkSession, mart: DataFrame, output_dir: str, thr
     return spark.read.parquet(f"{output_dir}/model_metrics_table")
 
 
+def backtest_delay_model(mart: DataFrame, cutoff: dt.date = dt.date(2026, 10, 1)) -> DataFrame:
+    """One row of metrics per order month from `cutoff` on, for a forest that knows only what was delivered before it.
+
+    Train rows were ordered and delivered before the cutoff; rates and preprocessing come from them alone. Orders from
+    before the cutoff that arrived later are used for neither side.
+    """
+    dates = mart.select("shipment_id", "order_date", "actual_delivery_date")
+    frame = fx.modeling_frame(mart).join(dates, "shipment_id").checkpoint()
+    known = frame.where((F.col("order_date") < F.lit(cutoff)) & (F.col("actual_delivery_date") < F.lit(cutoff)))
+    later = frame.where(F.col("order_date") >= F.lit(cutoff))
+    rates = fx.historical_delay_rates(known).checkpoint()
+    train = fx.apply_delay_rates(known, rates).checkpoint()
+    n_train = train.count()
+    if not n_train:
+        raise ValueError(f"no shipment was ordered and delivered before {cutoff}")
+    forest = mx.fit_classifier(train, fx.fit_feature_statistics(train), mx.forest_estimator())
+    months = later.select("shipment_id", F.trunc("order_date", "month").alias("order_month"))
+    judged = mx.predict(forest, fx.apply_delay_rates(later, rates)).join(months, "shipment_id").checkpoint()
+    counts = judged.groupBy("order_month").agg(
+        F.lit(n_train).cast("bigint").alias("train_rows"), F.count(F.lit(1)).alias("test_rows"),
+        rounded_ratio(F.sum(fx.TARGET), F.count(F.lit(1)), 4).alias("positive_delay_rate"),
+    )
+    rows = []
+    for month in counts.orderBy("order_month").collect():  # one row a month
+        predictions = judged.where(F.col("order_month") == F.lit(month.order_month))
+        confusion = mx.confusion_matrix(predictions).first()
+        metrics = mx.classification_metrics(mart.sparkSession.createDataFrame([confusion])).first()
+        rows.append((*month, *metrics, *mx.roc_auc(predictions).first(), *confusion))
+    return mart.sparkSession.createDataFrame(
+        rows,
+        "order_month date, train_rows bigint, test_rows bigint, positive_delay_rate double, accuracy double, "
+        "precision double, recall double, f1_score double, roc_auc double, true_negative bigint, false_positive bigint, "
+        "false_negative bigint, true_positive bigint",
+    )
+
+
 def score_shipments(spark: SparkSession, mart: DataFrame, bundle_dir: str) -> DataFrame:
     """Score in-transit mart rows with a saved bundle (never refits)."""
     model, rates, meta = mx.load_bundle(spark, bundle_dir)

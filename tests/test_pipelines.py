@@ -1,5 +1,6 @@
 """The jobs that write: their files, their reports and how they fail."""
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -85,6 +86,20 @@ def test_trained_bundle_scores_shipments_in_transit(spark, source, scratch_dir):
     assert not training.bundle_exists(spark, f"{scratch_dir}/nowhere")
 
 
+def test_backtest_learns_only_from_before_the_cutoff(spark, source):
+    mart = jobs.shipment_mart(spark, source).checkpoint()
+    cutoff = dt.date(2026, 11, 1)
+    rows = training.backtest_delay_model(mart, cutoff).collect()
+    assert [r.order_month for r in rows] == [dt.date(2026, 11, 1), dt.date(2026, 12, 1)]
+    known = mart.where((F.col("order_date") < F.lit(cutoff)) & (F.col("actual_delivery_date") < F.lit(cutoff)))
+    assert {r.train_rows for r in rows} == {features.modeling_frame(known).count()}
+    for r in rows:
+        assert r.true_negative + r.false_positive + r.false_negative + r.true_positive == r.test_rows
+        assert r.positive_delay_rate == pytest.approx((r.false_negative + r.true_positive) / r.test_rows, abs=5.1e-5)
+    with pytest.raises(ValueError, match="before 2020"):
+        training.backtest_delay_model(mart, dt.date(2020, 1, 1))
+
+
 def test_modelling_rows_and_class_weights(spark, source):
     frame = jobs.modeling_frame(spark, source)
     delivered = jobs.shipment_mart(spark, source).where("shipment_status = 'delivered'").dropna(
