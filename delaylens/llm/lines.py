@@ -9,20 +9,22 @@ such a partner, so only those are keyed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from delaylens.llm.textscan import WORD_BASE, Texts, chunks, mix, powers, range_hashes, split_words, whole
+from delaylens.llm.textscan import WORD_BASE, Texts, Words, chunks, mix, powers, range_hashes, split_words, whole
 
 LEAST_WORDS = 5
-GROUP_BYTES = 24_000_000
 NOT_NEWLINE = np.arange(256) == 10
 PREFIX, SUFFIX = np.uint64(0xA5A5A5A5), np.uint64(0x5A5A5A5A)
 
-KEYS = "key bigint, line_hash bigint, doc_id bigint, line int"
+PLACES = "line_hash bigint, doc_id bigint, line int"
+ENDS = f"key bigint, known boolean, {PLACES}"
 FOUND = "doc_id bigint, line int, first_doc bigint, first_line int"
 VARIANTS = "key bigint, position int, doc_id bigint, line int"
 
@@ -32,42 +34,52 @@ def _half(n: np.ndarray) -> np.ndarray:
     return np.left_shift(1, np.floor(np.log2(np.maximum((n - 1) // 2, 1))).astype(np.int64))
 
 
-def line_keys(texts: Texts) -> tuple[np.ndarray, ...]:
-    """Text number, line number, line hash and key: one row for each whole line, and two or four for its ends."""
+@dataclass
+class Lines:
+    """The lines of some texts that have enough words: text number, line number, hash, and the range of their words."""
+
+    row: np.ndarray
+    number: np.ndarray
+    hashes: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    words: Words
+
+
+def long_lines(texts: Texts) -> Lines:
     lines, words = split_words(texts, NOT_NEWLINE), split_words(texts)
     first, last = np.searchsorted(words.starts, lines.starts), np.searchsorted(words.starts, lines.ends)
     long = last - first >= LEAST_WORDS
     first, last, row, start = first[long], last[long], lines.row[long], lines.starts[long]
     breaks = np.r_[0, np.cumsum(texts.data == 10)]
-    number = breaks[start] - breaks[texts.offsets[row]]
-    hashes, n = range_hashes(words.hashes, first, last, WORD_BASE), last - first
-    rows, keys = [np.arange(len(n))], [hashes]
+    number = (breaks[start] - breaks[texts.offsets[row]]).astype(np.int32)
+    return Lines(row, number, range_hashes(words.hashes, first, last, WORD_BASE), first, last, words)
+
+
+def end_keys(texts: Texts, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Rows of ENDS: keys of the first and last words of each different line, at its first place in these texts.
+
+    Of the lines with one key here, two are enough to tell the other texts that the key is shared. Those between them
+    are known to share it and go by their own hash, so a frequent beginning sends two rows and not all its lines.
+    """
+    lines = long_lines(texts)
+    n, rows, keys = lines.last - lines.first, [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
     sizes, shorter = _half(n), _half(n - 1)
     for take, size in ((n > 0, sizes), ((n > LEAST_WORDS) & (shorter < sizes), shorter)):
         at = np.flatnonzero(take)
-        k = size[at].astype(np.uint64)
+        k, first, last = size[at], lines.first[at], lines.last[at]
         rows += [at, at]
-        keys += [mix(range_hashes(words.hashes, first[at], first[at] + size[at], WORD_BASE) + k * PREFIX),
-                 mix(range_hashes(words.hashes, last[at] - size[at], last[at], WORD_BASE) + k * SUFFIX)]
-    at = np.concatenate(rows)
-    return row[at], number[at], hashes[at], np.concatenate(keys)
-
-
-def _repeats(table: pa.Table) -> pa.Table:
-    """Exact copies with their first line; and, without one, the first line of each kind that shares an end with another."""
-    key, line_hash, doc, line = (table.column(c).to_numpy() for c in ("key", "line_hash", "doc_id", "line"))
-    order = np.lexsort((line, doc, line_hash, key))
-    key, line_hash, doc, line = key[order], line_hash[order], doc[order], line[order]
-    new_key = np.r_[True, key[1:] != key[:-1]]
-    new_line = new_key | np.r_[True, line_hash[1:] != line_hash[:-1]]
-    first = np.maximum.accumulate(np.where(new_line, np.arange(len(key)), 0))
-    copy = (key == line_hash) & ((doc != doc[first]) | (line != line[first]))
-    kinds = np.add.reduceat(new_line.astype(np.int64), np.flatnonzero(new_key))[np.cumsum(new_key) - 1]
-    shared = new_line & (kinds > 1) & (key != line_hash)
-    out = np.r_[np.flatnonzero(copy), np.flatnonzero(shared)]
-    none = np.r_[np.zeros(copy.sum(), dtype=bool), np.ones(shared.sum(), dtype=bool)]
-    return pa.table({"doc_id": doc[out], "line": line[out], "first_doc": pa.array(doc[first[out]], mask=none),
-                     "first_line": pa.array(line[first[out]], mask=none)})
+        keys += [mix(range_hashes(lines.words.hashes, first, first + k, WORD_BASE) + k.astype(np.uint64) * PREFIX),
+                 mix(range_hashes(lines.words.hashes, last - k, last, WORD_BASE) + k.astype(np.uint64) * SUFFIX)]
+    at, key = np.concatenate(rows), np.concatenate(keys)
+    line_hash, doc, number = lines.hashes[at], ids[lines.row[at]], lines.number[at]
+    order = np.lexsort((number, doc, line_hash, key))
+    changed = (key[order][1:] != key[order][:-1]) | (line_hash[order][1:] != line_hash[order][:-1])
+    order = order[np.r_[True, changed][: len(order)]]
+    key, line_hash = key[order], line_hash[order]
+    new_key = np.r_[True, key[1:] != key[:-1], True]
+    known = ~(new_key[: len(key)] | new_key[1 : len(key) + 1])
+    return np.where(known, line_hash, key), known, line_hash, doc[order], number[order]
 
 
 def deletion_variants(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,25 +96,14 @@ def deletion_variants(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return (np.r_[np.arange(len(texts)), row], np.r_[np.full(len(texts), -1), at - first[row]], mix(np.r_[all_words, without]))
 
 
-def _partners(table: pa.Table) -> pa.Table:
+def _partners(variants: DataFrame) -> DataFrame:
     """For each keyed line the first line with an equal key that is one word away, if that line comes earlier."""
-    key, position, doc, line = (table.column(c).to_numpy() for c in ("key", "position", "doc_id", "line"))
-    order = np.lexsort((line, doc))
-    key, position, doc, line = key[order], position[order], doc[order], line[order]
-    rank = np.cumsum(np.r_[0, (doc[1:] != doc[:-1]) | (line[1:] != line[:-1])])
-    order = np.lexsort((rank, position, key))
-    key, position, rank_, at = key[order], position[order], rank[order], np.arange(len(key))
-    new_key = np.r_[True, key[1:] != key[:-1]]
-    new_spot = new_key | np.r_[True, position[1:] != position[:-1]]
-    of_spot = np.maximum.accumulate(np.where(new_spot, at, 0))  # lines that lack another word in the same place
-    starts, group = np.flatnonzero(new_key), np.cumsum(new_key) - 1
-    late = len(rank_) + 1
-    complete = np.minimum.reduceat(np.where(position < 0, rank_, late), starts)[group]
-    lacking = np.minimum.reduceat(np.where(position >= 0, rank_, late), starts)[group]
-    best = np.where(position < 0, lacking, np.minimum(rank_[of_spot], complete))
-    found = np.flatnonzero(best < rank_)
-    spot = np.searchsorted(rank, best[found])
-    return pa.table({"doc_id": doc[order[found]], "line": line[order[found]], "first_doc": doc[spot], "first_line": line[spot]})
+    place, complete = F.struct("doc_id", "line"), F.col("position") < 0
+    same_key, same_spot = Window.partitionBy("key"), Window.partitionBy("key", "position")
+    best = F.when(complete, F.min(F.when(~complete, place)).over(same_key)).otherwise(
+        F.least(F.min(place).over(same_spot), F.min(F.when(complete, place)).over(same_key)))
+    return (variants.repartition("key").withColumn("first", best).where(F.col("first") < place)
+            .select("doc_id", "line", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line")).distinct())
 
 
 def one_word_apart(a: list[str], b: list[str]) -> bool:
@@ -122,16 +123,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     doc_id or text is NULL. Rows with the same doc_id count as copies of one document. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("doc_id is not null and text is not null")
-    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    groups = F.lit(1 + size // GROUP_BYTES)
+    place = F.struct("doc_id", "line")
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in chunks(batch.column(1)):
-                row, line, line_hash, key = line_keys(texts)
+                lines = long_lines(texts)
                 ids = batch.column(0).slice(texts.first, len(texts)).to_numpy()
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(line_hash.view(np.int64)), pa.array(ids[row]),
-                                                  pa.array(line.astype(np.int32))], ["key", "line_hash", "doc_id", "line"])
+                yield pa.RecordBatch.from_arrays([pa.array(lines.hashes.view(np.int64)), pa.array(ids[lines.row]), pa.array(lines.number)],
+                                                 ["line_hash", "doc_id", "line"])
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in chunks(batch.column(1)):
+                key, known, line_hash, doc, line = end_keys(texts, batch.column(0).slice(texts.first, len(texts)).to_numpy())
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(known), pa.array(line_hash.view(np.int64)), pa.array(doc),
+                                                  pa.array(line)], ["key", "known", "line_hash", "doc_id", "line"])
 
     def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,19 +154,24 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             near = [one_word_apart(texts.encoded(i).split(), others.encoded(i).split()) for i in range(len(texts))]
             yield pa.RecordBatch.from_arrays(batch.columns[:4], ["doc_id", "line", "first_doc", "first_line"]).filter(pa.array(near, pa.bool_()))
 
-    def grouped(frame: DataFrame):
-        return frame.withColumn("part", F.pmod(F.xxhash64("key"), groups)).groupBy("part")
+    # exact copies: the first place is a minimum, which Spark pre-aggregates; it can split the join for a frequent line
+    found = docs.mapInArrow(places, PLACES)
+    repeated = found.groupBy("line_hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = found.join(repeated, "line_hash").where(place != F.col("first")).select(
+        "doc_id", "line", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line"))
 
-    found = grouped(docs.mapInArrow(keys, KEYS)).applyInArrow(_repeats, FOUND).checkpoint()
-    open_lines = found.where("first_doc is null").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    same_key = Window.partitionBy("key")
+    shared = F.col("known") | (F.min("line_hash").over(same_key) != F.max("line_hash").over(same_key))
+    open_lines = (docs.mapInArrow(ends, ENDS).withColumn("shared", shared).where("shared").groupBy("line_hash").agg(F.min(place).alias("first"))
+                  .groupBy("first.doc_id").agg(F.collect_set("first.line").alias("lines")))
     lines = (docs.join(open_lines, "doc_id").withColumn("all", F.split("text", "\n"))
              .select("doc_id", F.explode(F.transform("lines", lambda i: F.struct(i.alias("line"), F.get("all", i).alias("text")))).alias("l"))
              .select("doc_id", "l.line", "l.text").distinct().checkpoint())
-    pairs = grouped(lines.mapInArrow(variants, VARIANTS)).applyInArrow(_partners, FOUND).distinct()
+    pairs = _partners(lines.mapInArrow(variants, VARIANTS))
     other = lines.select(F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), F.col("text").alias("first_text"))
     near = (pairs.join(lines, ["doc_id", "line"]).join(other, ["first_doc", "first_line"])
             .select("doc_id", "line", "first_doc", "first_line", "text", "first_text").mapInArrow(verify, FOUND))
-    every = found.where("first_doc is not null").withColumn("edits", F.lit(0)).union(near.withColumn("edits", F.lit(1)))
+    every = copies.withColumn("edits", F.lit(0)).union(near.withColumn("edits", F.lit(1)))
     return (every.groupBy("doc_id", "line").agg(F.min(F.struct("edits", "first_doc", "first_line")).alias("f"))
             .select("doc_id", "line", "f.first_doc", "f.first_line", "f.edits"))
 

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from delaylens.llm.lines import drop_lines, one_word_apart, repeated_lines
 
 
@@ -42,13 +44,17 @@ def corpus(seed, n):
     return rows
 
 
-def test_dropped_lines_equal_a_comparison_of_all_lines(spark, monkeypatch):
-    for seed, group in ((1, 24_000_000), (2, 800)):
-        monkeypatch.setattr("delaylens.llm.lines.GROUP_BYTES", group)
-        rows = corpus(seed, 70)
-        docs = spark.createDataFrame([(t, i, "x") for i, t in rows], "text string, doc_id bigint, line string")
+@pytest.mark.parametrize("batch_rows", [10_000, 7, 1])
+def test_dropped_lines_equal_a_comparison_of_all_lines(spark, batch_rows):
+    """Whether lines meet in one batch of texts or only after the shuffle."""
+    rows = corpus(batch_rows, 70)
+    docs = spark.createDataFrame([(t, i, "x") for i, t in rows], "text string, doc_id bigint, line string").coalesce(2)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
         got = {(r.doc_id, r.line): r.edits for r in repeated_lines(docs).collect()}
-        assert got == plain(rows)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == plain(rows)
 
 
 def test_one_word_apart_agrees_with_the_edit_distance():
