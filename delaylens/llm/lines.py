@@ -46,10 +46,10 @@ class Lines:
     words: Words
 
 
-def long_lines(texts: Texts) -> Lines:
+def lines_of(texts: Texts, least_words: int) -> Lines:
     lines, words = split_words(texts, NOT_NEWLINE), split_words(texts)
     first, last = np.searchsorted(words.starts, lines.starts), np.searchsorted(words.starts, lines.ends)
-    long = last - first >= LEAST_WORDS
+    long = last - first >= least_words
     first, last, row, start = first[long], last[long], lines.row[long], lines.starts[long]
     breaks = np.r_[0, np.cumsum(texts.data == 10)]
     number = (breaks[start] - breaks[texts.offsets[row]]).astype(np.int32)
@@ -62,7 +62,7 @@ def end_keys(texts: Texts, ids: np.ndarray) -> tuple[np.ndarray, ...]:
     Of the lines with one key here, two are enough to tell the other texts that the key is shared. Those between them
     are known to share it and go by their own hash, so a frequent beginning sends two rows and not all its lines.
     """
-    lines = long_lines(texts)
+    lines = lines_of(texts, LEAST_WORDS)
     n, rows, keys = lines.last - lines.first, [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
     sizes, shorter = _half(n), _half(n - 1)
     for take, size in ((n > 0, sizes), ((n > LEAST_WORDS) & (shorter < sizes), shorter)):
@@ -119,8 +119,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines are compared as sequences of white-space separated words, case included, over all documents in the order of
     doc_id and line. A line is dropped if any earlier one equals it or differs in one word inserted, dropped or replaced;
-    earlier lines count even if they are dropped themselves. Lines under five words stay, as do those of rows whose
-    doc_id or text is NULL. Rows with the same doc_id count as copies of one document. Other columns are ignored.
+    earlier lines count even if they are dropped themselves. Lines under five words are dropped only if an earlier one
+    equals them. Lines without a word stay, as do those of rows whose doc_id or text is NULL. Rows with the same doc_id count as copies of one document. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("doc_id is not null and text is not null")
     place = F.struct("doc_id", "line")
@@ -128,7 +128,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in chunks(batch.column(1)):
-                lines = long_lines(texts)
+                lines = lines_of(texts, 1)
                 ids = batch.column(0).slice(texts.first, len(texts)).to_numpy()
                 yield pa.RecordBatch.from_arrays([pa.array(lines.hashes.view(np.int64)), pa.array(ids[lines.row]), pa.array(lines.number)],
                                                  ["line_hash", "doc_id", "line"])

@@ -18,10 +18,10 @@ def distance(a, b):
 def plain(rows):
     """Places of lines that have an earlier line within one edit, by comparing all lines."""
     lines = [(i, n, line.split()) for i, text in sorted(rows) for n, line in enumerate((text or "").split("\n"))]
-    lines = [x for x in lines if len(x[2]) >= 5]
+    lines = [x for x in lines if x[2]]
     out = {}
     for k, (i, n, words) in enumerate(lines):
-        near = [distance(words, w) for _, _, w in lines[:k]]
+        near = [distance(words, w) for _, _, w in lines[:k] if w == words or min(len(w), len(words)) >= 5]
         if near and min(near) <= 1:
             out[i, n] = min(near)
     return out
@@ -72,6 +72,12 @@ def test_lines_are_taken_out_and_odd_rows_stay(spark):
             (None, "one two three four five", 5), (5, long, 6), (6, long + " more", 7), (5, long, 6)]
     docs = spark.createDataFrame(rows, schema)
     dropped = repeated_lines(docs)
-    assert sorted((r.doc_id, r.line, r.first_doc, r.first_line, r.edits) for r in dropped.collect()) == [(2, 1, 1, 0, 1), (6, 0, 5, 0, 1)]
+    assert sorted((r.doc_id, r.line, r.first_doc, r.first_line, r.edits) for r in dropped.collect()) == [(2, 0, 1, 1, 0), (2, 1, 1, 0, 1), (6, 0, 5, 0, 1)]
     kept = {r.n: r.text for r in drop_lines(docs, dropped).collect()}
-    assert kept == {n: {2: "short line\n\nend", 7: ""}.get(n, t) for _, t, n in rows}
+    assert kept == {n: {2: "\nend", 7: ""}.get(n, t) for _, t, n in rows}
+
+
+def test_a_copy_of_a_document_leaves_no_short_line_behind(spark):
+    text = "The depot opens at seven every day.\nAll rights reserved.\n\nEnd"
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id bigint, text string")
+    assert {r.doc_id: r.text.strip() for r in drop_lines(docs, repeated_lines(docs)).collect()} == {1: text, 2: ""}
