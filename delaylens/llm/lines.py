@@ -2,7 +2,8 @@
 
 Near copies are found by a deletion-neighbourhood join: a line is keyed by every version of it that lacks one word, and
 two lines are within one word of each other exactly when such a version of one equals the other line, or the version
-of the other without the same word. Only lines that share their first or last words with a different line can have
+of the other without the same word. A word with a digit is never left out: rows that differ in a number state different
+facts. Only lines that share their first or last words with a different line can have
 such a partner, so only those are keyed.
 """
 
@@ -19,8 +20,9 @@ from pyspark.sql.window import Window
 
 from delaylens.llm.textscan import WORD_BASE, Texts, Words, chunks, mix, powers, range_hashes, split_words, whole
 
-LEAST_WORDS = 5
+LEAST_WORDS = 10  # in a shorter line one word is too large a part to call the rest a copy
 NOT_NEWLINE = np.arange(256) == 10
+DIGIT = (np.arange(256) >= ord("0")) & (np.arange(256) <= ord("9"))
 PREFIX, SUFFIX = np.uint64(0xA5A5A5A5), np.uint64(0x5A5A5A5A)
 
 PLACES = "line_hash bigint, doc_id bigint, line int"
@@ -83,7 +85,10 @@ def end_keys(texts: Texts, ids: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def deletion_variants(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, position and hash of each text without the word there; position -1 stands for the whole text."""
+    """Text number, position and hash of each text without the word there; position -1 stands for the whole text.
+
+    Words with a digit are never left out.
+    """
     words = split_words(texts)
     ends = np.searchsorted(words.row, np.arange(len(texts) + 1))
     first, last = ends[:-1], ends[1:]
@@ -93,7 +98,9 @@ def deletion_variants(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     left, right = sums[at] - sums[first[row]], sums[last[row]] - sums[at + 1]
     without = (left + right * inverse[1]) * inverse[first[row]]
     all_words = (sums[last] - sums[first]) * inverse[first]
-    return (np.r_[np.arange(len(texts)), row], np.r_[np.full(len(texts), -1), at - first[row]], mix(np.r_[all_words, without]))
+    digits = np.r_[0, np.cumsum(DIGIT[texts.data])]
+    free = digits[words.starts] == digits[words.ends]
+    return (np.r_[np.arange(len(texts)), row[free]], np.r_[np.full(len(texts), -1), (at - first[row])[free]], mix(np.r_[all_words, without[free]]))
 
 
 def _partners(variants: DataFrame) -> DataFrame:
@@ -119,8 +126,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines are compared as sequences of white-space separated words, case included, over all documents in the order of
     doc_id and line. A line is dropped if any earlier one equals it or differs in one word inserted, dropped or replaced;
-    earlier lines count even if they are dropped themselves. Lines under five words are dropped only if an earlier one
-    equals them. Lines without a word stay, as do those of rows whose doc_id or text is NULL. Rows with the same doc_id count as copies of one document. Other columns are ignored.
+    earlier lines count even if they are dropped themselves. Lines under ten words, and those that differ in a word with
+    a digit (0 to 9), are dropped only if an earlier one equals them. Lines without a word stay, as do those of rows whose
+    doc_id or text is NULL. Rows with the same doc_id count as copies of one document. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("doc_id is not null and text is not null")
     place = F.struct("doc_id", "line")

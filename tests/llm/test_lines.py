@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -15,13 +16,18 @@ def distance(a, b):
     return row[-1]
 
 
+def near_enough(a, b):
+    """Whether two lines may count as copies: equal, or both long and with the same numbers in the same order."""
+    return a == b or (min(len(a), len(b)) >= 10 and [w for w in a if re.search("[0-9]", w)] == [w for w in b if re.search("[0-9]", w)])
+
+
 def plain(rows):
     """Places of lines that have an earlier line within one edit, by comparing all lines."""
     lines = [(i, n, line.split()) for i, text in sorted(rows) for n, line in enumerate((text or "").split("\n"))]
     lines = [x for x in lines if x[2]]
     out = {}
     for k, (i, n, words) in enumerate(lines):
-        near = [distance(words, w) for _, _, w in lines[:k] if w == words or min(len(w), len(words)) >= 5]
+        near = [distance(words, w) for _, _, w in lines[:k] if near_enough(w, words)]
         if near and min(near) <= 1:
             out[i, n] = min(near)
     return out
@@ -29,7 +35,7 @@ def plain(rows):
 
 def corpus(seed, n):
     rng = random.Random(seed)
-    words = ["a", "b", "c", "dépôt", "van", "Van"]
+    words = ["a", "b", "c", "dépôt", "van", "Van", "7", "8€"]
     known, rows = [], []
     for i in range(n):
         text = []
@@ -68,8 +74,9 @@ def test_lines_are_taken_out_and_odd_rows_stay(spark):
     schema = "doc_id bigint, text string, n int"
     assert repeated_lines(spark.createDataFrame([], schema)).count() == 0
     long = " ".join(f"w{i}" for i in range(60_000))
-    rows = [(1, "one two three four five\nshort line", 1), (2, "short line\none two 3 four five\n\nend", 2), (3, None, 3), (4, "", 4),
-            (None, "one two three four five", 5), (5, long, 6), (6, long + " more", 7), (5, long, 6)]
+    line = "one two three four five six seven eight nine ten"
+    rows = [(1, f"{line}\nshort line", 1), (2, f"short line\n{line.replace('three', 'drei')}\n\nend", 2), (3, None, 3), (4, "", 4),
+            (None, line, 5), (5, long, 6), (6, long + " more", 7), (5, long, 6)]
     docs = spark.createDataFrame(rows, schema)
     dropped = repeated_lines(docs)
     assert sorted((r.doc_id, r.line, r.first_doc, r.first_line, r.edits) for r in dropped.collect()) == [(2, 0, 1, 1, 0), (2, 1, 1, 0, 1), (6, 0, 5, 0, 1)]
@@ -81,3 +88,10 @@ def test_a_copy_of_a_document_leaves_no_short_line_behind(spark):
     text = "The depot opens at seven every day.\nAll rights reserved.\n\nEnd"
     docs = spark.createDataFrame([(1, text), (2, text)], "doc_id bigint, text string")
     assert {r.doc_id: r.text.strip() for r in drop_lines(docs, repeated_lines(docs)).collect()} == {1: text, 2: ""}
+
+
+def test_lines_with_another_fact_stay(spark):
+    short, long = "Room 12 costs 90 euros", "The large room on the second floor costs 90 euros a night"
+    texts = [short, short.replace("90", "40"), "Anna lives in Rome now", "Anna lives in Oslo now", long, long.replace("90", "40"), long.replace("large", "big")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert [(r.doc_id, r.first_doc) for r in repeated_lines(docs).collect()] == [(6, 4)]
