@@ -1,8 +1,9 @@
 """Benchmark decontamination that also finds questions with other numbers, names or units.
 
 Texts are turned into templates: numbers, names and units become typed placeholders, everything else lower case.
-Windows of template tokens are hash-joined with the benchmark's; then the placeholders' values must map onto each
-other one to one, as they do in a re-parameterised question and do not in text that is only built alike.
+Windows of template tokens are hash-joined with the benchmark's. Then names must map onto each other one to one, as they
+do in a re-parameterised question and do not in text that is only built alike. Numbers and units need not where other
+words stand between them: equal ones often stand for different things. Windows with the benchmark's own values always count.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 UNITS = ("mm cm m km inch inches ft feet mile miles mg g kg t lb lbs oz ml l litre litres liter liters s sec seconds min minutes h hours "
          "day days week weeks month months year years percent eur euro euros usd dollar dollars gbp pound pounds cent cents").split()
 MOST_BROADCAST_WINDOWS = 200_000
+LEAST_FIXED_WORDS = 2  # a window with fewer says too little to match by itself when its numbers don't map one to one
 
 
 def words_of(text: Column) -> Column:
@@ -39,6 +41,21 @@ def template_windows(texts: DataFrame, key: str, window: int) -> DataFrame:
         key, "position", "run", F.slice("words", F.col("position") + 1, window).alias("words"))
 
 
+def consistent_windows(windows: Column, window: int) -> Column:
+    """Those of an alignment's windows (item_position, slots) whose values fit the item's."""
+    def clashing(pairs: Column) -> Column:
+        return F.filter(pairs, lambda p: F.exists(pairs, lambda q: (p.a == q.a) != (p.b == q.b)))
+
+    pairs = F.array_distinct(F.flatten(F.transform(windows, lambda w: w.slots)))
+
+    def fits(w: Column, clashes: Column) -> Column:
+        own = F.filter(w.slots, lambda p: F.array_contains(clashes, p))
+        wordy = F.size(w.slots) <= window - LEAST_FIXED_WORDS
+        return ~F.exists(w.slots, lambda p: p.a != p.b) | (F.size(own) == 0) | (wordy & ~F.exists(own, lambda p: p.a.startswith("\x02")))
+
+    return F.flatten(F.transform(F.array(clashing(pairs)), lambda clashes: F.filter(windows, lambda w: fits(w, clashes))))
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_share: float = 0.5) -> DataFrame:
     """One row for each document and benchmark item that it holds: doc_id, item_id, share, n_slots, changed.
 
@@ -56,12 +73,14 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     slots = F.filter(F.zip_with("item_words", "words", lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
                      lambda p: placeholder(p.a).isNotNull())
     # one alignment of an item with a document: its windows keep their distance
-    aligned = (matched.select("doc_id", "item_id", "item_position", (F.col("position") - F.col("item_position")).alias("shift"), slots.alias("slots"))
-               .groupBy("doc_id", "item_id", "shift")
-               .agg(F.collect_set("item_position").alias("positions"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")))
-    one_to_one = ((F.size(F.array_distinct("slots.a")) == F.size("slots")) & (F.size(F.array_distinct("slots.b")) == F.size("slots")))
-    return (aligned.where(one_to_one).select("doc_id", "item_id", F.size("slots").alias("n_slots"),
-                                             F.exists("slots", lambda p: p.a != p.b).alias("changed"), F.explode("positions").alias("item_position"))
+    aligned = (matched.select("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift"),
+                              F.struct("item_position", slots.alias("slots")).alias("w"))
+               .groupBy("doc_id", "item_id", "shift").agg(F.collect_set("w").alias("windows"))
+               .select("doc_id", "item_id", consistent_windows(F.col("windows"), window).alias("windows")))
+    values = F.array_distinct(F.flatten("windows.slots"))
+    return (aligned.withColumn("slots", values)
+            .select("doc_id", "item_id", F.size("slots").alias("n_slots"), F.exists("slots", lambda p: p.a != p.b).alias("changed"),
+                    F.explode("windows.item_position").alias("item_position"))
             .groupBy("doc_id", "item_id").agg(F.countDistinct("item_position").alias("found"), F.max("n_slots").alias("n_slots"),
                                               F.max("changed").alias("changed"))
             .join(sizes, "item_id").withColumn("share", F.col("found") / F.col("n_windows")).where(F.col("share") >= least_share)

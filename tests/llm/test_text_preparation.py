@@ -28,6 +28,16 @@ def test_leaks_are_found_with_other_values_but_not_with_inconsistent_ones(spark)
     assert contaminated_documents(docs.limit(0), items).count() == contaminated_documents(docs, items.limit(0)).count() == 0
 
 
+def test_equal_numbers_may_stand_for_different_things(spark):
+    question = "At the market a farmer sells 3 apples at 3 dollars each and then 7 pears to the same man who pays at once."
+    texts = [question.replace("3 apples at 3", "4 apples at 5"), question.replace("at 3", "at 8"), question.replace("7 pears", "3 pears"),
+             "1 1 2 3 4 5 6 7 8 9 10 11"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, question), (2, "5 6 5 7 5 8 5 9 5 3 5 2")], "item_id int, text string")
+    got = contaminated_documents(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.share, r.changed) for r in got) == [(k, 1, 1, True) for k in range(3)]
+
+
 def test_pseudonyms_keep_format_validity_and_links(spark):
     text = ("Card 4111 1111 1111 1111, again 4111111111111111; not a card 4111111111111112. Call +1 (017) 555-7713 or 017-555-7713. Born 1984-02-29, "
             "paid 31/12/2025 not 2025-02-30. Host 10.0.255.7, not 300.1.1.1. Mail ann.lee@example.com. token = \"04dbebab91ab85687d33eeaaf9ac699e1188f962\"")
