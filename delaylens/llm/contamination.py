@@ -41,6 +41,11 @@ def template_windows(texts: DataFrame, key: str, window: int) -> DataFrame:
         key, "position", "run", F.slice("words", F.col("position") + 1, window).alias("words"))
 
 
+def telling(slots: Column, window: int) -> Column:
+    """Whether a window has the benchmark's own values, or else enough fixed words to be no mere row of numbers."""
+    return ~F.exists(slots, lambda p: p.a != p.b) | (F.size(slots) <= window - LEAST_FIXED_WORDS)
+
+
 def consistent_windows(windows: Column, window: int) -> Column:
     """Those of an alignment's windows (item_position, slots) whose values fit the item's."""
     def clashing(pairs: Column) -> Column:
@@ -50,16 +55,25 @@ def consistent_windows(windows: Column, window: int) -> Column:
 
     def fits(w: Column, clashes: Column) -> Column:
         own = F.filter(w.slots, lambda p: F.array_contains(clashes, p))
-        wordy = F.size(w.slots) <= window - LEAST_FIXED_WORDS
-        return ~F.exists(w.slots, lambda p: p.a != p.b) | (F.size(own) == 0) | (wordy & ~F.exists(own, lambda p: p.a.startswith("\x02")))
+        unlike = F.exists(own, lambda p: p.a.startswith("\x02")) & F.exists(w.slots, lambda p: p.a != p.b)
+        return (F.size(own) == 0) | (telling(w.slots, window) & ~unlike)
 
     return F.flatten(F.transform(F.array(clashing(pairs)), lambda clashes: F.filter(windows, lambda w: fits(w, clashes))))
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_share: float = 0.5) -> DataFrame:
+def longest_run(positions: Column) -> Column:
+    """How many of the positions follow one another without a gap, at most."""
+    step = lambda s, p: F.struct(p.alias("last"), F.when(p == s.last + 1, s.run + 1).otherwise(1).alias("run"),
+                                 F.greatest(s.best, F.when(p == s.last + 1, s.run + 1).otherwise(1)).alias("best"))
+    start = F.struct(F.lit(-2).alias("last"), F.lit(0).alias("run"), F.lit(0).alias("best"))
+    return F.aggregate(F.array_sort(F.array_distinct(positions)), start, step, lambda s: s.best)
+
+
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_share: float = 0.5, passage_words: int = 13) -> DataFrame:
     """One row for each document and benchmark item that it holds: doc_id, item_id, share, n_slots, changed.
 
-    share: part of the item's template windows found in the document with consistent slots, at least `least_share`.
+    A document holds an item if it has `least_share` of the item's template windows with consistent slots, or
+    `passage_words` of its words in a row, however long the item is. share: part of those windows found in the document.
     n_slots: distinct placeholder values in them; changed: whether any differs from the benchmark's. Texts of fewer
     than `window` words, empty and NULL ones match nothing; repeated rows count once. Other columns are ignored.
     """
@@ -78,10 +92,12 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
                .groupBy("doc_id", "item_id", "shift").agg(F.collect_set("w").alias("windows"))
                .select("doc_id", "item_id", consistent_windows(F.col("windows"), window).alias("windows")))
     values = F.array_distinct(F.flatten("windows.slots"))
+    in_a_row = longest_run(F.transform(F.filter("windows", lambda w: telling(w.slots, window)), lambda w: w.item_position)) + (window - 1)
     return (aligned.withColumn("slots", values)
             .select("doc_id", "item_id", F.size("slots").alias("n_slots"), F.exists("slots", lambda p: p.a != p.b).alias("changed"),
-                    F.explode("windows.item_position").alias("item_position"))
+                    in_a_row.alias("in_a_row"), F.explode("windows.item_position").alias("item_position"))
             .groupBy("doc_id", "item_id").agg(F.countDistinct("item_position").alias("found"), F.max("n_slots").alias("n_slots"),
-                                              F.max("changed").alias("changed"))
-            .join(sizes, "item_id").withColumn("share", F.col("found") / F.col("n_windows")).where(F.col("share") >= least_share)
+                                              F.max("changed").alias("changed"), F.max("in_a_row").alias("in_a_row"))
+            .join(sizes, "item_id").withColumn("share", F.col("found") / F.col("n_windows"))
+            .where((F.col("share") >= least_share) | (F.col("in_a_row") >= passage_words))
             .select("doc_id", "item_id", "share", "n_slots", "changed"))

@@ -38,6 +38,14 @@ def test_equal_numbers_may_stand_for_different_things(spark):
     assert sorted((r.doc_id, r.item_id, r.share, r.changed) for r in got) == [(k, 1, 1, True) for k in range(3)]
 
 
+def test_a_long_passage_of_an_item_is_a_leak_whatever_its_share(spark):
+    words = [f"{a}{b}" for a in "abcdefghij" for b in "klmnopqrst"]
+    docs = spark.createDataFrame([(n, " ".join(["Some", "text", *words[40 : 40 + n], "and", "more"])) for n in (12, 13, 30)]
+                                 + [(50, " ".join(map(str, range(70, 90))))], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words[::-1], *map(str, range(20))]))], "item_id int, text string")
+    assert {r.doc_id: round(r.share * 93) for r in contaminated_documents(docs, items).collect()} == {13: 6, 30: 23}
+
+
 def test_pseudonyms_keep_format_validity_and_links(spark):
     text = ("Card 4111 1111 1111 1111, again 4111111111111111; not a card 4111111111111112. Call +1 (017) 555-7713 or 017-555-7713. Born 1984-02-29, "
             "paid 31/12/2025 not 2025-02-30. Host 10.0.255.7, not 300.1.1.1. Mail ann.lee@example.com. token = \"04dbebab91ab85687d33eeaaf9ac699e1188f962\"")
