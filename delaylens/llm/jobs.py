@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylens.llm import chat, contamination, language, lines, mixing, passages, privacy, quality, rules, simhash
+from delaylens.llm import chat, clusters, contamination, infill, language, lines, mixing, passages, privacy, quality, rules, secrets, simhash
 from delaylens.sources.tables import table_path
 
 
@@ -75,3 +75,30 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of one training run in their reading order."""
     return mixing.mix_sources(read(spark, folder, "documents")).select("doc_id", "source", "n_tokens", "epoch", "block_order")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with a digest of the cluster's centroid."""
+    found = clusters.cluster_vectors(read(spark, folder, "embeddings"))
+    listed = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(listed, 256).alias("centroid_sha256"))
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the example and of the text restored from it."""
+    return infill.fill_in_middle(read(spark, folder, "documents"), with_text=False).drop("text")
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: how many of each known form, and where all of them stand."""
+    found = secrets.find_secrets(read(spark, folder, "documents"))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    counts = [F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(listed(of_kind("assign", "access", "hex")), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"), F.size(of_kind("password")).cast("bigint").alias("n_password"))
