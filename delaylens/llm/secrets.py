@@ -82,10 +82,19 @@ def guess_bits(value: str, ranks: dict[str, int]) -> float:
 
 
 def common_words(docs: DataFrame, most_words: int = 20_000) -> dict[str, int]:
-    """Rank of the corpus's most frequent words of 3 to 20 letters, counted over all texts; ties go by the alphabet."""
+    """Rank of the corpus's most frequent words of 3 to 20 letters, counted over all texts; equally frequent ones share a rank.
+
+    The counts of counts show how frequent a word must be for at most `most_words` to pass, so only those reach the driver.
+    """
     words = F.explode(F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(rf"(?<!\S)\p{{L}}{{3,{LONGEST_WORD}}}+(?=[\s.,;:!?]|$)"), F.lit(0)))
-    top = docs.select(words.alias("word")).groupBy("word").count().orderBy(F.desc("count"), "word").limit(most_words).collect()
-    return {r.word: rank for rank, r in enumerate(top, 1)}
+    counts = docs.select(words.alias("word")).groupBy("word").agg(F.count("*").alias("n")).checkpoint()
+    ranks, passed = {}, 0
+    for r in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(most_words).collect():
+        if passed + r.words > most_words:
+            break
+        ranks[r.n] = passed + 1
+        passed += r.words
+    return {r.word: ranks[r.n] for r in counts.where(F.col("n") >= min(ranks)).collect()} if ranks else {}
 
 
 def _spans(text: bytes, cost, least_bits: float) -> list[tuple[int, str, int, float | None]]:

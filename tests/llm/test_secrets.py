@@ -4,7 +4,7 @@ import random
 import re
 
 from delaylens.llm import secrets
-from delaylens.llm.secrets import find_secrets, guess_bits
+from delaylens.llm.secrets import common_words, find_secrets, guess_bits
 
 # all credentials in this file are made up for the test
 
@@ -74,6 +74,12 @@ def test_guess_cost_is_the_cheapest_split():
     assert guess_bits("a" * 50, {}) < 12 and guess_bits("poiuytrewq", {}) < 12 and guess_bits("31.12.2024", {}) == secrets.DATE_BITS
 
 
+def test_common_words_keep_within_their_bound(spark):
+    docs = spark.createDataFrame([("the The van, van the.",), ("van hub hub",), ("bay x9x to",), (None,)], "text string")
+    assert common_words(docs) == {"the": 1, "van": 1, "hub": 3, "bay": 4}
+    assert common_words(docs, 3) == {"the": 1, "van": 1, "hub": 3} and common_words(docs, 2) == {"the": 1, "van": 1} and common_words(docs, 1) == {}
+
+
 def test_odd_rows(spark):
     long = "väl " * 500_000 + "token = abcdefgh12"
     got = spans(spark, [(1, None), (2, ""), (3, long), (3, long), (None, "password: longenough")])
