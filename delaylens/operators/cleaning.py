@@ -37,14 +37,23 @@ def _clean_text_of(spec: TableSpec, name: str) -> Column:
     return F.lower(text) if name in spec.lower_case else text
 
 
+def cleaned_text(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """The source columns as trimmed text, missing values as NULL and codes in lower case."""
+    return raw.select(*[_clean_text_of(spec, name).alias(name) for name, _ in spec.columns])
+
+
+def typed_columns(spec: TableSpec) -> dict[str, Column]:
+    """How each column of cleaned text is parsed; text that cannot be read gives NULL."""
+    return {name: _typed(F.col(name), spark_type) for name, spark_type in spec.columns}
+
+
 def normalize_columns(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Strip, null tokens, lower-case enums and parse types, keeping source column order.
 
     Text is cleaned in one projection and parsed in the next, so each value is
     trimmed once even though the parsers read it several times.
     """
-    cleaned = raw.select(*[_clean_text_of(spec, name).alias(name) for name, _ in spec.columns])
-    return cleaned.select(*[_typed(F.col(name), spark_type).alias(name) for name, spark_type in spec.columns])
+    return cleaned_text(raw, spec).select(*[value.alias(name) for name, value in typed_columns(spec).items()])
 
 
 def clean_table(raw: DataFrame, name: str, cluster_by: list[str] | None = None) -> DataFrame:

@@ -1,16 +1,16 @@
 """Data-quality checks that return report DataFrames, and gates that raise on them.
 
 Checks evaluate all rules of a table in one scan (a single conditional
-aggregate) and return long-form reports. Foreign keys are anti-joins; the
-examples of a failing check are at most five distinct values, taken with a
-bounded aggregate, never by collecting the offending rows.
+aggregate) and return long-form reports. Keys and relationships are checked
+together: every key value, with how often each table uses it, is grouped once.
+The examples of a failing check are at most five distinct values.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,13 +36,6 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _bounded_examples(values: DataFrame, column: str) -> DataFrame:
-    """At most five distinct values of `column`, as one array row; bounded before it reaches one task."""
-    distinct = values.select(F.col(column).alias("v")).where(F.col("v").isNotNull()).distinct()
-    top = distinct.orderBy("v").limit(EXAMPLES)
-    return top.agg(F.coalesce(F.array_sort(F.collect_list("v")), F.array().cast("array<string>")).alias("examples"))
-
-
 # ---------------------------------------------------------------- shape, keys
 
 
@@ -79,69 +72,70 @@ _SHAPE_SCHEMA = T.StructType(
 )
 
 
-def _duplicate_report(df: DataFrame, key: str) -> DataFrame:
-    """duplicate_values (distinct keys occurring more than once) and up to five of them, in one row."""
-    dups = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    count = dups.agg(F.count(F.lit(1)).cast("bigint").alias("duplicate_values"))
-    examples = _bounded_examples(dups, key)
-    return _one_row(count, examples)
-
-
 def _one_row(left: DataFrame, right: DataFrame) -> DataFrame:
     """Put two single-row reports side by side: a union of the two rows folded by one tiny aggregate."""
     stacked = left.unionByName(right, allowMissingColumns=True)
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in left.columns + right.columns])
 
 
-def check_unique_keys(tables: dict[str, DataFrame], names: list[str] | None = None) -> DataFrame | None:
-    """Repeated primary-key values per table (exact text comparison; NULL keys ignored); None if `names` is empty."""
-    frames = []
-    for name in TABLES if names is None else names:
-        spec = TABLES[name]
-        report = _duplicate_report(tables[name], spec.key)
-        frames.append(
-            report.select(
-                F.lit(name).alias("table_name"),
-                F.lit(spec.key).alias("key_column"),
-                "duplicate_values",
-                "examples",
-                (F.col("duplicate_values") == 0).alias("passed"),
-            )
-        )
-    return _union(frames) if frames else None
-
-
-def _orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Child rows whose key is NULL or matches no parent key (left anti join)."""
-    keys = parent.select(F.col(parent_col).alias("_parent_key"))
-    return child.select(F.col(child_col).alias("_v")).join(
-        keys, F.col("_v") == F.col("_parent_key"), "left_anti"
-    )
-
-
-def _orphan_report(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    orphans = _orphans(child, child_col, parent, parent_col)
-    count = orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violating_rows"))
-    return _one_row(count, _bounded_examples(orphans, "_v"))
+def key_violations(tables: dict[str, DataFrame], keys: list[str], relationships: list[tuple]) -> list[dict]:
+    """What is wrong with the keys of the tables in `keys`, then with each relationship: values, rows and examples.
 
-
-def check_foreign_keys(tables: dict[str, DataFrame], relationships: list[tuple] | None = None) -> DataFrame | None:
+    A key value is wrong when it occurs more than once, a child's value when it is NULL or no parent has it. Each table
+    is scanned once: its key and foreign-key columns are stacked as (key column, value, role), grouped with a partial
+    count before the shuffle, and only the wrong values are kept for the totals and the (at most five) examples.
+    """
+    uses: dict[str, list[Column]] = {}
+
+    def use(table: str, column: str, parent: str, role: int) -> None:
+        uses.setdefault(table, []).append(F.struct(F.lit(parent).alias("key"), F.col(column).alias("value"), F.lit(role).alias("role")))
+
+    for name in dict.fromkeys([*keys, *(parent for _, _, parent, _ in relationships)]):
+        use(name, TABLES[name].key, name, 0)
+    for role, (child, column, parent, _) in enumerate(relationships, 1):
+        use(child, column, parent, role)
+    if not uses:
+        return []
+    stacked = _union([tables[name].select(F.inline(F.array(*columns))) for name, columns in uses.items()])
+    counts = stacked.groupBy("key", "value").agg(*[count_where(F.col("role") == r).alias(f"n{r}") for r in range(len(relationships) + 1)])
+    repeated = F.when(F.col("key").isin(*keys) & F.col("value").isNotNull() & (F.col("n0") > 1), F.col("n0")) if keys else F.lit(None).cast("bigint")
+    unknown = F.col("value").isNull() | (F.col("n0") == 0)
+    checks = [F.struct(F.concat(F.lit("key "), "key").alias("check"), repeated.alias("rows"))]
+    checks += [F.struct(F.lit(f"relationship {r}").alias("check"), F.when(unknown & (F.col(f"n{r}") > 0), F.col(f"n{r}")).alias("rows"))
+               for r in range(1, len(relationships) + 1)]
+    wrong = counts.select("value", F.inline(F.array(*checks))).where("rows is not null").checkpoint()
+    totals = {r.check: r for r in wrong.groupBy("check").agg(F.count("value").alias("values"), F.sum("rows").alias("rows")).collect()}
+    first = F.row_number().over(Window.partitionBy("check").orderBy("value"))
+    examples: dict[str, list[str]] = {}
+    for r in wrong.where("value is not null").withColumn("place", first).where(F.col("place") <= EXAMPLES).orderBy("check", "place").collect():
+        examples.setdefault(r.check, []).append(r.value)
+    names = [f"key {name}" for name in keys] + [f"relationship {r}" for r in range(1, len(relationships) + 1)]
+    return [{"values": totals[n]["values"] if n in totals else 0, "rows": totals[n]["rows"] if n in totals else 0,
+             "examples": examples.get(n, [])} for n in names]
+
+
+_KEY_SCHEMA = "table_name string, key_column string, duplicate_values bigint, examples array<string>, passed boolean"
+_RELATIONSHIP_SCHEMA = ("child_table string, child_column string, parent_table string, parent_column string, violating_rows bigint, "
+                        "examples array<string>, passed boolean")
+
+
+def _check_keys_and_relationships(tables: dict[str, DataFrame], keys: list[str], relationships: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+    found = key_violations(tables, keys, relationships)
+    key_rows = [(n, TABLES[n].key, v["values"], v["examples"], not v["values"]) for n, v in zip(keys, found, strict=False)]
+    return key_rows, [(*fk, v["rows"], v["examples"], not v["rows"]) for fk, v in zip(relationships, found[len(keys):], strict=True)]
+
+
+def check_unique_keys(tables: dict[str, DataFrame], names: list[str] | None = None) -> DataFrame:
+    """Repeated primary-key values per table (exact text comparison; NULL keys ignored)."""
+    spark = next(iter(tables.values())).sparkSession
+    return spark.createDataFrame(_check_keys_and_relationships(tables, list(TABLES) if names is None else names, [])[0], _KEY_SCHEMA)
+
+
+def check_foreign_keys(tables: dict[str, DataFrame], relationships: list[tuple] | None = None) -> DataFrame:
     """Child rows with a NULL or unknown parent key, with up to five examples; by default for all ten relationships."""
-    frames = []
-    for child, child_col, parent, parent_col in FOREIGN_KEYS if relationships is None else relationships:
-        report = _orphan_report(tables[child], child_col, tables[parent], parent_col)
-        frames.append(
-            report.select(
-                F.lit(child).alias("child_table"),
-                F.lit(child_col).alias("child_column"),
-                F.lit(parent).alias("parent_table"),
-                F.lit(parent_col).alias("parent_column"),
-                "violating_rows",
-                "examples",
-                (F.col("violating_rows") == 0).alias("passed"),
-            )
-        )
-    return _union(frames) if frames else None
+    spark = next(iter(tables.values())).sparkSession
+    chosen = list(FOREIGN_KEYS if relationships is None else relationships)
+    return spark.createDataFrame(_check_keys_and_relationships(tables, [], chosen)[1], _RELATIONSHIP_SCHEMA)
 
 
 def validate_sources(spark: SparkSession, tables: dict[str, DataFrame | None]) -> DataFrame:
@@ -155,32 +149,14 @@ def validate_sources(spark: SparkSession, tables: dict[str, DataFrame | None]) -
         F.col("missing_columns").alias("examples"),
     )
     have = {(n, c) for n, df in tables.items() if df is not None for c in df.columns}
-    keys = check_unique_keys(tables, [n for n, spec in TABLES.items() if (n, spec.key) in have])
-    fks = check_foreign_keys(tables, [fk for fk in FOREIGN_KEYS if {fk[:2], fk[2:]} <= have])
-    reports = [
-        shape,
-        keys and keys.select(
-            F.lit("unique_key").alias("check_name"),
-            "table_name",
-            F.col("key_column").alias("column_name"),
-            F.col("duplicate_values").alias("violations"),
-            "passed",
-            "examples",
-        ),
-        fks and fks.select(
-            F.lit("foreign_key").alias("check_name"),
-            F.col("child_table").alias("table_name"),
-            F.col("child_column").alias("column_name"),
-            F.col("violating_rows").alias("violations"),
-            "passed",
-            "examples",
-        ),
-    ]
-    unchecked = [("unique_key", n, spec.key) for n, spec in TABLES.items() if (n, spec.key) not in have]
-    unchecked += [("foreign_key", *fk[:2]) for fk in FOREIGN_KEYS if not {fk[:2], fk[2:]} <= have]
-    if unchecked:
-        reports.append(spark.createDataFrame([(*check, 1, False, []) for check in unchecked], shape.schema))
-    return _union([r for r in reports if r is not None])
+    checked = [n for n, spec in TABLES.items() if (n, spec.key) in have]
+    related = [fk for fk in FOREIGN_KEYS if {fk[:2], fk[2:]} <= have]
+    keys, links = _check_keys_and_relationships(tables, checked, related)
+    rows = [("unique_key", table, column, values, passed, examples) for table, column, values, examples, passed in keys]
+    rows += [("foreign_key", child, column, n, passed, examples) for child, column, _, _, n, examples, passed in links]
+    rows += [("unique_key", n, spec.key, 1, False, []) for n, spec in TABLES.items() if n not in checked]
+    rows += [("foreign_key", *fk[:2], 1, False, []) for fk in FOREIGN_KEYS if fk not in related]
+    return shape.unionByName(spark.createDataFrame(rows, shape.schema))
 
 
 def gate(report: DataFrame, what: str) -> DataFrame:
@@ -225,7 +201,7 @@ def check_non_negative(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames).withColumn("passed", F.col("negative_values") == 0)
 
 
-def _rules_for(name: str) -> list[tuple[str, str, Column]]:
+def column_rules(name: str) -> list[tuple[str, str, Column]]:
     """(column, rule, violation predicate) for one typed table."""
     spec = TABLES[name]
     rules: list[tuple[str, str, Column]] = []
@@ -251,7 +227,7 @@ def check_column_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations per (table, column, rule), zeros included; a rule on NULL passes except not_null."""
     frames = []
     for name in TABLES:
-        rules = _rules_for(name)
+        rules = column_rules(name)
         aggs = [count_where(pred).alias(f"_r{i}") for i, (_, _, pred) in enumerate(rules)]
         wide = tables[name].agg(*aggs)
         frames.append(
@@ -273,27 +249,26 @@ def check_column_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def row_invariants(name: str) -> dict[str, Column]:
+    """Rules between the columns of one typed table, each with the predicate that a broken row meets."""
+    outcome = F.col("actual_delivery_date").isNotNull() | F.col("delay_days").isNotNull() | F.col("is_delayed").isNotNull()
+    return {
+        "inventory": {"reserved_exceeds_on_hand": F.col("reserved_units") > F.col("on_hand_units")},
+        "shipments": {
+            "delivered_without_actual_date": is_delivered() & F.col("actual_delivery_date").isNull(),
+            "in_transit_with_outcome": (F.col("shipment_status") == "in_transit") & outcome,
+        },
+    }.get(name, {})
+
+
 def check_row_invariants(inventory: DataFrame, shipments: DataFrame) -> DataFrame:
-    """reserved_exceeds_on_hand, delivered_without_actual_date and in_transit_with_outcome counts."""
-    inv = inventory.agg(count_where(F.col("reserved_units") > F.col("on_hand_units")).alias("n")).select(
-        F.lit("reserved_exceeds_on_hand").alias("rule_name"), F.col("n").alias("violations")
-    )
-    outcome = (
-        F.col("actual_delivery_date").isNotNull() | F.col("delay_days").isNotNull() | F.col("is_delayed").isNotNull()
-    )
-    ship = shipments.agg(
-        count_where(is_delivered() & F.col("actual_delivery_date").isNull()).alias("a"),
-        count_where((F.col("shipment_status") == "in_transit") & outcome).alias("b"),
-    )
-    ship_rows = ship.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("delivered_without_actual_date").alias("rule_name"), F.col("a").alias("violations")),
-                F.struct(F.lit("in_transit_with_outcome").alias("rule_name"), F.col("b").alias("violations")),
-            )
-        ).alias("r")
-    ).select("r.rule_name", "r.violations")
-    return inv.unionByName(ship_rows)
+    """Rows that break each rule between columns: reserved_exceeds_on_hand and the two on shipment outcomes."""
+    frames = []
+    for name, rows in (("inventory", inventory), ("shipments", shipments)):
+        rules = row_invariants(name)
+        counts = rows.agg(*[count_where(broken).alias(rule) for rule, broken in rules.items()])
+        frames.append(counts.select(F.inline(F.array(*[F.struct(F.lit(r).alias("rule_name"), F.col(r).alias("violations")) for r in rules]))))
+    return _union(frames)
 
 
 def _duplicate_keys(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -329,13 +304,10 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    frames = [
-        _orphans(tables[child], child_col, tables[parent], parent_col)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("invalid_rows"))
-        .select(F.lit(check).alias("check_name"), "invalid_rows")
-        for check, child, child_col, parent, parent_col in ORPHAN_CHECKS
-    ]
-    return _union(frames)
+    """Child rows without a parent for each of the checks that follow a load, zeros included."""
+    found = key_violations(tables, [], [check[1:] for check in ORPHAN_CHECKS])
+    rows = [(check[0], v["rows"]) for check, v in zip(ORPHAN_CHECKS, found, strict=True)]
+    return next(iter(tables.values())).sparkSession.createDataFrame(rows, "check_name string, invalid_rows bigint")
 
 
 # ---------------------------------------------------------------- labels and base

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylens.functions.measures import rounded_ratio
@@ -37,18 +37,24 @@ def latest_feed_records(updates: DataFrame) -> DataFrame:
     )
 
 
+def is_cancelled() -> Column:
+    """Whether the feed record beside a shipment (columns u_*) deletes it."""
+    return F.coalesce(F.col("u_change_type") == F.lit("delete"), F.lit(False))
+
+
+def with_record_applied(rows: DataFrame) -> DataFrame:
+    """Shipments with the values of the feed record beside them (columns u_*, NULL where there is none)."""
+    upsert = F.coalesce(F.col("u_change_type") == F.lit("upsert"), F.lit(False))
+    replaced = {c: F.when(upsert, F.col(f"u_{c}")).otherwise(F.col(c)) for c in UPSERT_COLUMNS if c in rows.columns}
+    replaced["promised_delivery_date"] = F.coalesce(F.when(upsert, F.col("u_promised_delivery_date")), F.col("promised_delivery_date"))
+    return rows.withColumns(replaced)
+
+
 def apply_shipment_updates(shipments: DataFrame, updates: DataFrame) -> DataFrame:
     """The export state with each shipment's winning feed record applied; winning deletes remove the row."""
     latest = latest_feed_records(updates)
     joined = shipments.join(latest, F.col("shipment_id") == F.col("u_shipment_id"), "left")
-    upsert = F.col("u_change_type") == F.lit("upsert")
-    has_record = F.col("u_shipment_id").isNotNull()
-    kept = joined.where(~has_record | (F.col("u_change_type") != F.lit("delete")))
-    replaced = {c: F.when(has_record & upsert, F.col(f"u_{c}")).otherwise(F.col(c)) for c in UPSERT_COLUMNS}
-    replaced["promised_delivery_date"] = F.when(
-        has_record & upsert & F.col("u_promised_delivery_date").isNotNull(), F.col("u_promised_delivery_date")
-    ).otherwise(F.col("promised_delivery_date"))
-    return kept.withColumns(replaced).select(*shipments.columns)
+    return with_record_applied(joined.where(~is_cancelled())).select(*shipments.columns)
 
 
 def shipment_history(shipments: DataFrame, updates: DataFrame) -> DataFrame:

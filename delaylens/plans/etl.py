@@ -1,8 +1,8 @@
 """Batch pipelines: raw exports to the star schema, published KPI datasets, dashboard datasets,
 the analytical shipment extract and the strict typed load.
 
-Every pipeline writes with overwrite semantics, so a rerun replaces earlier
-outputs, and returns a small report read back from what it wrote.
+A rerun replaces each table in one step, and every pipeline returns a small
+report read back from what it wrote.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylens.operators import cleaning, dashboard, enrich, kpis, quality, reports
+from delaylens.operators import cleaning, dashboard, enrich, kpis, quality, quarantine, reports
 from delaylens.operators.updates import apply_shipment_updates
 from delaylens.schemas import TABLES
 from delaylens.sources.tables import (
@@ -20,6 +20,7 @@ from delaylens.sources.tables import (
     load_typed_csv,
     read_optional_outputs,
     read_raw_tables_if_present,
+    read_table,
     table_path,
     write_preview,
     write_summary_json,
@@ -65,14 +66,14 @@ def etl_raw_to_star(spark: SparkSession, source_dir: str, output_dir: str) -> Da
     tables = {**clean, "shipments": repaired}
     for name, df in tables.items():
         write_table(df.select(*TABLES[name].names), table_path(output_dir, STAR_NAMES[name]))
-    star = {name: spark.read.parquet(table_path(output_dir, STAR_NAMES[name])) for name in tables}
+    star = {name: read_table(spark, table_path(output_dir, STAR_NAMES[name])) for name in tables}
     mart = enrich.shipment_mart(star["shipments"], star["orders"], star["suppliers"], star["warehouses"], star["products"])
     write_table(mart, table_path(output_dir, MART_NAME))
 
     counts = {
         "fact_orders_rows": star["orders"].count(),
         "fact_shipments_rows": star["shipments"].count(),
-        "mart_shipment_analytics_rows": spark.read.parquet(table_path(output_dir, MART_NAME)).count(),
+        "mart_shipment_analytics_rows": read_table(spark, table_path(output_dir, MART_NAME)).count(),
     }
     summary = spark.createDataFrame(
         [(before, after, counts["fact_orders_rows"], counts["fact_shipments_rows"], counts["mart_shipment_analytics_rows"])],
@@ -85,7 +86,7 @@ def etl_raw_to_star(spark: SparkSession, source_dir: str, output_dir: str) -> Da
 
 def read_star(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
     """The cleaned, repaired tables written by etl_raw_to_star, keyed by logical name."""
-    return {name: spark.read.parquet(table_path(star_dir, STAR_NAMES[name])) for name in RAW_TABLE_NAMES}
+    return {name: read_table(spark, table_path(star_dir, STAR_NAMES[name])) for name in RAW_TABLE_NAMES}
 
 
 def _base(star: dict[str, DataFrame], with_inventory: bool = True) -> DataFrame:
@@ -121,7 +122,7 @@ def publish_kpi_views(spark: SparkSession, star_dir: str, output_dir: str) -> Da
     star = read_star(spark, star_dir)
     base_path = table_path(output_dir, "vw_shipment_analytics_base")
     write_table(_base(star), base_path)
-    base = spark.read.parquet(base_path)
+    base = read_table(spark, base_path)
     datasets = {
         "vw_delivery_performance_overview": kpis.delivery_overview(base),
         "vw_supplier_reliability_ranking": kpis.supplier_reliability(base),
@@ -140,7 +141,7 @@ def publish_kpi_views(spark: SparkSession, star_dir: str, output_dir: str) -> Da
 def _register_and_count(spark: SparkSession, folder: str, names, label: str) -> DataFrame:
     frames = []
     for name in names:
-        df = spark.read.parquet(table_path(folder, name))
+        df = read_table(spark, table_path(folder, name))
         df.createOrReplaceTempView(name)
         frames.append(df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias(label), "row_count"))
     out = frames[0]
@@ -169,7 +170,7 @@ def refresh_dashboard_datasets(spark: SparkSession, views_dir: str, output_dir:
     """Rebuild the twelve dashboard datasets from the published KPI datasets."""
 
     def view(name: str) -> DataFrame:
-        return spark.read.parquet(table_path(views_dir, name))
+        return read_table(spark, table_path(views_dir, name))
 
     reliability = view("vw_supplier_reliability_ranking")
     bottlenecks = view("vw_warehouse_bottlenecks")
@@ -217,11 +218,7 @@ def build_shipment_extract(
     Writes the extract, a 100-row preview of each input table, and the
     operational sanity metrics as JSON; fails when the sanity gate fails.
     """
-    orphan_total = None
-    for child, ccol, parent, pcol in EXTRACT_CHECKS:
-        n = quality._orphans(clean[child], ccol, clean[parent], pcol).agg(F.count(F.lit(1)).alias("n"))
-        orphan_total = n if orphan_total is None else orphan_total.unionByName(n)
-    bad = orphan_total.agg(F.sum("n").alias("n")).first()["n"]
+    bad = sum(v["rows"] for v in quality.key_violations(clean, [], list(EXTRACT_CHECKS)))
     if bad:
         raise RelationshipError(f"{bad} shipment or order rows reference a missing parent")
 
@@ -233,7 +230,7 @@ def build_shipment_extract(
     for name, df in {**clean, "shipments": shipments, "orders": orders}.items():
         write_preview(df, f"{output_dir}/samples/{name}_sample", [TABLES[name].key])
     write_summary_json(sanity, f"{output_dir}/generation_summary")
-    return spark.read.parquet(table_path(output_dir, "shipment_analytics"))
+    return read_table(spark, table_path(output_dir, "shipment_analytics"))
 
 
 def load_typed_tables(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
@@ -243,7 +240,7 @@ def load_typed_tables(spark: SparkSession, csv_dir: str, output_dir: str) -> Dat
         spec = TABLES[name]
         typed = load_typed_csv(spark, table_path(csv_dir, spec.source, "csv"), spec)
         write_table(typed, table_path(output_dir, name))
-        written = spark.read.parquet(table_path(output_dir, name))
+        written = read_table(spark, table_path(output_dir, name))
         frames.append(written.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     out = frames[0]
     for f in frames[1:]:
@@ -255,7 +252,7 @@ def export_raw_csv(raw: dict[str, DataFrame], csv_dir: str) -> None:
     """Write raw text tables as one CSV export per table (header row, source column order)."""
     for name, df in raw.items():
         spec = TABLES[name]
-        df.select(*spec.names).write.mode("overwrite").option("header", True).csv(table_path(csv_dir, spec.source, "csv"))
+        write_table(df, table_path(csv_dir, spec.source, "csv"), "csv", spec.names)
 
 
 def merge_shipment_updates(spark: SparkSession, shipments: DataFrame, feed: DataFrame, table_dir: str) -> DataFrame:
@@ -269,4 +266,21 @@ def merge_shipment_updates(spark: SparkSession, shipments: DataFrame, feed: Data
     """
     merged = apply_shipment_updates(shipments, feed).checkpoint()
     write_table(merged, table_dir)
-    return spark.read.parquet(table_dir)
+    return read_table(spark, table_dir)
+
+
+def load_with_quarantine(spark: SparkSession, raw: dict[str, DataFrame], output_dir: str) -> DataFrame:
+    """Load the exports into typed tables that obey the schema, and set all other rows aside with their reasons.
+
+    Writes `loaded/<table>` and `set_aside/<table>` (the typed rows with `reasons`) for each of the six tables, and returns
+    one row per table and primary key that has a row set aside. Each table is judged once, parents first; the loaded
+    parents are read back from what was written, so a child never counts on a parent that did not arrive.
+    """
+    loaded, rejected = {}, {}
+    for name in RAW_TABLE_NAMES:
+        judged = quarantine.judge(quarantine.clean_with_unreadable(raw[name], name).checkpoint(), name, loaded).checkpoint()
+        paths = [table_path(f"{output_dir}/{part}", name) for part in ("loaded", "set_aside")]
+        write_table(judged.where(F.size("reasons") == 0).drop("reasons"), paths[0])
+        write_table(judged.where(F.size("reasons") > 0), paths[1])
+        loaded[name], rejected[name] = (read_table(spark, path) for path in paths)
+    return quarantine.set_aside_report(rejected)

@@ -4,9 +4,9 @@ These are the entry points a scheduler calls. Each reads the tables it needs
 from `source_dir`, cleans them, and returns the result DataFrame lazily (gates
 that must fail a run evaluate their small reports eagerly).
 
-KPI jobs that read no stock column build the shipment base without the stock
-join. That is exact when (product_id, warehouse_id) is unique in inventory,
-which check_alternate_keys verifies.
+Reports read the kept typed tables and the kept shipment base, so the first job
+after new exports arrive cleans and joins them and later ones scan only the
+columns they need. Checks of raw values read the exports themselves.
 """
 
 from __future__ import annotations
@@ -17,18 +17,19 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylens.operators import allocation, cleaning, dashboard, enrich, features, kpis, models, quality, reports, updates
-from delaylens.plans import etl, training
+from delaylens.operators import allocation, cleaning, cube, dashboard, enrich, features, kpis, models, quality, reports, updates
+from delaylens.plans import etl, restatement, training
 from delaylens.plans.inputs import (
     base_from,
     base_rows,
-    clean_inputs,
     clean_shipments_only,
     feed,
     mart_rows,
     raw_tables,
+    source_state,
+    typed_inputs,
 )
-from delaylens.sources.tables import read_raw_table, read_raw_tables_if_present, table_path, work_dir, write_table
+from delaylens.sources.tables import read_raw_tables_if_present, read_table, table_path, work_dir, write_table
 from delaylens.streaming import feed as streams
 
 
@@ -36,23 +37,23 @@ from delaylens.streaming import feed as streams
 
 
 def clean_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.clean_suppliers(read_raw_table(spark, source_dir, "suppliers"))
+    return typed_inputs(spark, source_dir, "suppliers").suppliers
 
 
 def clean_warehouses(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.clean_warehouses(read_raw_table(spark, source_dir, "warehouses"))
+    return typed_inputs(spark, source_dir, "warehouses").warehouses
 
 
 def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.clean_products(read_raw_table(spark, source_dir, "products"))
+    return typed_inputs(spark, source_dir, "products").products
 
 
 def clean_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.clean_inventory(read_raw_table(spark, source_dir, "inventory"))
+    return typed_inputs(spark, source_dir, "inventory").inventory
 
 
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.clean_orders(read_raw_table(spark, source_dir, "orders"))
+    return typed_inputs(spark, source_dir, "orders").orders
 
 
 def clean_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,29 +93,29 @@ def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_non_negative(clean_inputs(spark, source_dir).as_dict())
+    return quality.check_non_negative(typed_inputs(spark, source_dir).as_dict())
 
 
 def check_column_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_column_constraints(clean_inputs(spark, source_dir).as_dict())
+    return quality.check_column_constraints(typed_inputs(spark, source_dir).as_dict())
 
 
 def check_row_invariants(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = clean_inputs(spark, source_dir)
+    t = typed_inputs(spark, source_dir, "inventory", "shipments")
     return quality.check_row_invariants(t.inventory, t.shipments)
 
 
 def check_alternate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = clean_inputs(spark, source_dir)
+    t = typed_inputs(spark, source_dir, "inventory", "shipments")
     return quality.check_alternate_keys(t.inventory, t.shipments)
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.table_row_counts(clean_inputs(spark, source_dir).as_dict())
+    return quality.table_row_counts(typed_inputs(spark, source_dir).as_dict())
 
 
 def orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.orphan_counts(clean_inputs(spark, source_dir).as_dict())
+    return quality.orphan_counts(typed_inputs(spark, source_dir).as_dict())
 
 
 def audit_delay_labels(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,9 +127,7 @@ def audit_stored_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_base_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = clean_inputs(spark, source_dir)
-    repaired = cleaning.repair_delay_labels(t.shipments)
-    return quality.reconcile_base_rows(repaired, base_from(t, repaired))
+    return quality.reconcile_base_rows(clean_shipments_only(spark, source_dir), base_rows(spark, source_dir))
 
 
 def duplicate_base_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,73 +158,69 @@ def shipment_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flag_order_stockouts(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = clean_inputs(spark, source_dir)
+    t = typed_inputs(spark, source_dir, "orders", "inventory")
     return enrich.flag_order_stockouts(t.orders, t.inventory)
 
 
 def derive_order_fields(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = clean_inputs(spark, source_dir)
+    t = typed_inputs(spark, source_dir, "orders", "products", "shipments")
     return enrich.derive_order_fields(t.orders, t.products, cleaning.repair_delay_labels(t.shipments))
 
 
 def rule_based_delay_risk(spark: SparkSession, source_dir: str) -> DataFrame:
-    return enrich.rule_based_delay_risk(base_rows(spark, source_dir, with_inventory=False))
+    return enrich.rule_based_delay_risk(base_rows(spark, source_dir))
 
 
 # ---------------------------------------------------------------- KPIs
 
 
-def _kpi_base(spark: SparkSession, source_dir: str) -> DataFrame:
-    return base_rows(spark, source_dir, with_inventory=False)
-
-
 def delivery_overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.delivery_overview(_kpi_base(spark, source_dir))
+    return kpis.delivery_overview(base_rows(spark, source_dir))
 
 
 def supplier_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.supplier_reliability(_kpi_base(spark, source_dir))
+    return kpis.supplier_reliability(base_rows(spark, source_dir))
 
 
 def warehouse_bottlenecks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.warehouse_bottlenecks(_kpi_base(spark, source_dir))
+    return kpis.warehouse_bottlenecks(base_rows(spark, source_dir))
 
 
 def inventory_stockout_risk(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = clean_inputs(spark, source_dir)
+    t = typed_inputs(spark, source_dir, "inventory", "products", "warehouses")
     return kpis.inventory_stockout_risk(t.inventory, t.products, t.warehouses)
 
 
 def monthly_delay_trends(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.monthly_delay_trends(_kpi_base(spark, source_dir))
+    return kpis.monthly_delay_trends(base_rows(spark, source_dir))
 
 
 def category_delays(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.category_delays(_kpi_base(spark, source_dir))
+    return kpis.category_delays(base_rows(spark, source_dir))
 
 
 def delay_reason_shares(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.delay_reason_shares(_kpi_base(spark, source_dir))
+    return kpis.delay_reason_shares(base_rows(spark, source_dir))
 
 
 def high_risk_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.high_risk_shipments(_kpi_base(spark, source_dir))
+    return kpis.high_risk_shipments(base_rows(spark, source_dir))
 
 
 def carrier_delay_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.carrier_delay_performance(_kpi_base(spark, source_dir))
+    return kpis.carrier_delay_performance(base_rows(spark, source_dir))
 
 
 def supplier_monthly_trends(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.supplier_monthly_trends(_kpi_base(spark, source_dir))
+    return kpis.supplier_monthly_trends(base_rows(spark, source_dir))
 
 
 def warehouse_daily_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.warehouse_daily_utilization(_kpi_base(spark, source_dir))
+    return kpis.warehouse_daily_utilization(base_rows(spark, source_dir))
 
 
 def approx_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.approx_delay_quantiles(_kpi_base(spark, source_dir))
+    return kpis.approx_delay_quantiles(base_rows(spark, source_dir))
 
 
 def approx_distinct_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -233,18 +228,18 @@ def approx_distinct_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rule_risk_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.rule_risk_calibration(_kpi_base(spark, source_dir))
+    return kpis.rule_risk_calibration(base_rows(spark, source_dir))
 
 
 # ---------------------------------------------------------------- reports
 
 
 def region_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.region_on_time(_kpi_base(spark, source_dir))
+    return reports.region_on_time(base_rows(spark, source_dir))
 
 
 def priority_delays(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.priority_delays(_kpi_base(spark, source_dir))
+    return reports.priority_delays(base_rows(spark, source_dir))
 
 
 def worst_suppliers(spark: SparkSession, source_dir: str, min_delivered: int = 0, limit: int | None = 25) -> DataFrame:
@@ -299,7 +294,7 @@ def slicer_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sliced_kpis(spark: SparkSession, source_dir: str, **selection: list | None) -> DataFrame:
-    return dashboard.sliced_kpis(_kpi_base(spark, source_dir), **selection)
+    return dashboard.sliced_kpis(base_rows(spark, source_dir), **selection)
 
 
 def supplier_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -311,7 +306,7 @@ def stockout_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def risk_cards(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.risk_cards(_kpi_base(spark, source_dir))
+    return dashboard.risk_cards(base_rows(spark, source_dir))
 
 
 def risk_by_priority(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,10 +318,9 @@ def risk_by_priority(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def apply_shipment_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merges the change feed into the repaired shipments and replaces the job's current shipments table."""
-    t = clean_inputs(spark, source_dir)
     table_dir = _pipeline_dir(spark, source_dir, "apply_shipment_updates") + "/fact_shipments"
     return etl.merge_shipment_updates(
-        spark, cleaning.repair_delay_labels(t.shipments), feed(spark, source_dir), table_dir
+        spark, cleaning.repair_delay_labels(clean_shipments_only(spark, source_dir)), feed(spark, source_dir), table_dir
     )
 
 
@@ -338,7 +332,7 @@ def shipment_state_as_of(
 
 
 def refreshed_delivery_overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = clean_inputs(spark, source_dir)
+    t = typed_inputs(spark, source_dir)
     merged = updates.apply_shipment_updates(cleaning.repair_delay_labels(t.shipments), feed(spark, source_dir))
     return kpis.delivery_overview(base_from(t, merged, with_inventory=False))
 
@@ -410,14 +404,17 @@ def train_delay_model(spark: SparkSession, source_dir: str, output_dir: str | No
 
 
 def score_shipments(spark: SparkSession, source_dir: str, bundle_dir: str | None = None) -> DataFrame:
-    """Scores in-transit shipments with the saved bundle; trains one first when none has been saved yet."""
-    out = _pipeline_dir(spark, source_dir, "train_delay_model")
-    bundle = bundle_dir or f"{out}/bundle"
-    if bundle_dir is None and not training.bundle_exists(spark, bundle):
-        training.train_delay_model(spark, mart_rows(spark, source_dir), out)
+    """Scores in-transit shipments with the bundle that train_delay_model saved; fails when there is none."""
+    bundle = bundle_dir or f"{_pipeline_dir(spark, source_dir, 'train_delay_model')}/bundle"
     return training.score_shipments(spark, mart_rows(spark, source_dir), bundle)
 
 
+def train_and_score_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trains and saves the model on all deliveries known so far, then scores the shipments in transit with it."""
+    train_delay_model(spark, source_dir)
+    return score_shipments(spark, source_dir)
+
+
 # ---------------------------------------------------------------- streaming over the change feed
 
 
@@ -476,7 +473,7 @@ def refresh_dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def build_shipment_extract(spark: SparkSession, source_dir: str, min_rows: int = 10000) -> DataFrame:
-    clean = clean_inputs(spark, source_dir).as_dict()
+    clean = typed_inputs(spark, source_dir).as_dict()
     return etl.build_shipment_extract(
         spark, clean, _pipeline_dir(spark, source_dir, "build_shipment_extract"), min_rows=min_rows
     )
@@ -491,15 +488,38 @@ def load_typed_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return etl.load_typed_tables(spark, csv_dir, _pipeline_dir(spark, source_dir, "load_typed_tables") + "/typed")
 
 
+def load_with_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Loads the exports into typed tables that obey the schema, and reports the rows set aside with their reasons."""
+    out = output_dir or _pipeline_dir(spark, source_dir, "load_with_quarantine")
+    return etl.load_with_quarantine(spark, raw_tables(spark, source_dir), out)
+
+
+def restate_monthly_kpis(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Applies the feed's new days to the monthly figures; new exports start the figures afresh."""
+    state = state_dir or f"{_pipeline_dir(spark, source_dir, 'restate_monthly_kpis')}/{source_state(spark, source_dir)}"
+    return restatement.restate_monthly_kpis(spark, base_rows(spark, source_dir), feed(spark, source_dir), state)
+
+
+def delivery_kpi_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The KPI cube, written as a table from which cube.kpis_from_cube answers every slicer selection."""
+    path = table_path(_pipeline_dir(spark, source_dir, "delivery_kpi_cube"), "delivery_kpi_cube")
+    write_table(cube.delivery_kpi_cube(base_rows(spark, source_dir)), path)
+    return read_table(spark, path)
+
+
+def late_delivery_patterns(spark: SparkSession, source_dir: str, min_support: float = 0.01) -> DataFrame:
+    return cube.late_delivery_patterns(base_rows(spark, source_dir), min_support)
+
+
 # ---------------------------------------------------------------- further reports
 
 
 def carrier_monthly_trends(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.carrier_monthly_trends(_kpi_base(spark, source_dir))
+    return kpis.carrier_monthly_trends(base_rows(spark, source_dir))
 
 
 def warehouse_overload_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.warehouse_overload_days(_kpi_base(spark, source_dir))
+    return kpis.warehouse_overload_days(base_rows(spark, source_dir))
 
 
 def feed_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -507,11 +527,11 @@ def feed_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def region_category_delays(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.region_category_delays(_kpi_base(spark, source_dir))
+    return kpis.region_category_delays(base_rows(spark, source_dir))
 
 
 def supplier_dispatch_lag(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.supplier_dispatch_lag(_kpi_base(spark, source_dir), clean_suppliers(spark, source_dir))
+    return kpis.supplier_dispatch_lag(base_rows(spark, source_dir), clean_suppliers(spark, source_dir))
 
 
 def category_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -543,4 +563,4 @@ def build_shipment_history(spark: SparkSession, source_dir: str, output_dir: str
     export = cleaning.repair_delay_labels(clean_shipments_only(spark, source_dir))
     path = table_path(output_dir or _pipeline_dir(spark, source_dir, "build_shipment_history"), "shipment_history")
     write_table(updates.shipment_history(export, feed(spark, source_dir)), path)
-    return spark.read.parquet(path)
+    return read_table(spark, path)

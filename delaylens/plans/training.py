@@ -12,7 +12,6 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from delaylens.functions.parsing import WHITE_SPACE
 from delaylens.operators import features as fx
 from delaylens.operators import models as mx
 from delaylens.plans.inputs import mart_rows
+from delaylens.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -123,8 +123,8 @@ def train_delay_model(spark: SparkSession, mart: DataFrame, output_dir: str, thr
         f"{output_dir}/feature_importance"
     )
     report.coalesce(1).write.mode("overwrite").json(f"{output_dir}/model_metrics")
-    report.write.mode("overwrite").parquet(f"{output_dir}/model_metrics_table")
-    return spark.read.parquet(f"{output_dir}/model_metrics_table")
+    write_table(report, f"{output_dir}/model_metrics_table")
+    return read_table(spark, f"{output_dir}/model_metrics_table")
 
 
 def backtest_delay_model(mart: DataFrame, cutoff: dt.date = dt.date(2026, 10, 1)) -> DataFrame:
@@ -190,13 +190,3 @@ def score_shipments(spark: SparkSession, mart: DataFrame, bundle_dir: str) -> Da
         F.lit(threshold).alias("threshold"),
         *[f for f, _ in fx.RATE_FEATURES],
     )
-
-
-def bundle_exists(spark: SparkSession, bundle_dir: str) -> bool:
-    try:
-        spark.read.json(f"{bundle_dir}/metadata").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
-
-

@@ -1,8 +1,8 @@
 """Readers and writers for the raw exports, the typed star tables and job reports.
 
 Raw exports are read as text and bound by column name, so a reordered or
-widened export still lines up. Outputs are written with overwrite semantics so
-reruns replace earlier versions instead of appending to them.
+widened export still lines up. Tables are replaced in one step: readers see the
+old version until the new one is whole (see sources.versions).
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from delaylens import __version__
 from delaylens.schemas import SHIPMENT_UPDATES, TABLES, TableSpec
+from delaylens.sources.versions import add_version, current_version
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +30,7 @@ def read_raw_table(spark: SparkSession, folder: str, name: str, fmt: str = "parq
     """One raw export as all-text columns. `name` is a logical table name (e.g. 'orders')."""
     spec = TABLES[name]
     path = table_path(folder, spec.source, fmt)
+    path = current_version(spark, path) or path
     if fmt == "csv":
         df = spark.read.option("header", True).option("escape", '"').csv(path)
     else:
@@ -68,18 +70,19 @@ def load_typed_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame
         .option("mode", "FAILFAST")
         .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
-        .csv(path)
+        .csv(current_version(spark, path) or path)
     )
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", columns: list[str] | None = None) -> None:
-    """Replace the table at `path` with df (CSV gets a header row)."""
-    out = df.select(*columns) if columns else df
-    writer = out.write.mode("overwrite")
-    if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.parquet(path)
+    """Make df the current version of the table at `path` (CSV gets a header row)."""
+    writer = (df.select(*columns) if columns else df).write.format(fmt)
+    add_version(df.sparkSession, path, (writer.option("header", True) if fmt == "csv" else writer).save)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table that write_table wrote, or a plain Parquet table at `path`."""
+    return spark.read.parquet(current_version(spark, path) or path)
 
 
 def write_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> None:
@@ -102,7 +105,7 @@ def read_optional_outputs(spark: SparkSession, folder: str, names: list[str]) ->
     found: dict[str, DataFrame] = {}
     for name in names:
         try:
-            found[f"{name}_previous"] = spark.read.parquet(table_path(folder, name))
+            found[f"{name}_previous"] = read_table(spark, table_path(folder, name))
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from delaylens.operators import features, quality
 from delaylens.plans import etl, jobs, training
 from delaylens.plans.inputs import clean_inputs
+from delaylens.sources.tables import read_table
 
 
 def same_rows(a, b):
@@ -59,7 +60,7 @@ def test_dashboard_datasets_come_from_the_views(spark, written):
     assert set(board) == set(etl.DASHBOARD_DATASETS) and board["executive_kpis"] == 1
     assert board["shipment_review_queue"] == views["vw_high_risk_shipments"]
     assert same_rows(spark.table("executive_kpis"), spark.table("vw_delivery_performance_overview").select(spark.table("executive_kpis").columns))
-    months = [r.delivery_month for r in spark.read.parquet(f"{folder}/board/monthly_delay_trends.parquet").collect()]
+    months = [r.delivery_month for r in read_table(spark, f"{folder}/board/monthly_delay_trends.parquet").collect()]
     assert months == sorted(months) and len(months) == views["vw_monthly_delay_trends"]
 
 
@@ -83,7 +84,8 @@ def test_trained_bundle_scores_shipments_in_transit(spark, source, scratch_dir):
     scored = training.score_shipments(spark, mart, f"{scratch_dir}/bundle")
     assert scored.count() == mart.where("shipment_status = 'in_transit'").count() > 0
     assert scored.where("not delay_risk_probability between 0 and 1").isEmpty()
-    assert not training.bundle_exists(spark, f"{scratch_dir}/nowhere")
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        training.score_shipments(spark, mart, f"{scratch_dir}/nowhere")
 
 
 def test_backtest_learns_only_from_before_the_cutoff(spark, source):

@@ -4,8 +4,12 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from delaylens.operators import kpis
+from delaylens.operators.cleaning import repair_delay_labels
 from delaylens.plans import jobs
+from delaylens.plans.inputs import base_from, clean_inputs
 
 LAZY_JOBS = [
     "shipment_base", "shipment_mart", "flag_order_stockouts", "derive_order_fields", "rule_based_delay_risk",
@@ -51,7 +55,8 @@ def test_fact_join_reuses_the_cleaning_shuffle(spark, folder):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(jobs.delivery_overview(spark, folder))
+        tables = clean_inputs(spark, folder)
+        plan = _plan(kpis.delivery_overview(base_from(tables, repair_delay_labels(tables.shipments), with_inventory=False)))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
@@ -59,3 +64,29 @@ def test_fact_join_reuses_the_cleaning_shuffle(spark, folder):
     assert len(re.findall(r"Exchange hashpartitioning\(order_id", plan)) == 0
     assert re.search(r"SortMergeJoin \[order_id#\d+\], \[order_id#\d+\], Inner", plan)
     assert len(re.findall(r"Exchange hashpartitioning\(CASE WHEN NOT trim\(order_id", plan)) == 2
+
+
+REPORT_COLUMNS = {
+    "delivery_overview": {"shipment_status", "is_delayed", "delay_days", "order_value_eur"},
+    "priority_delays": {"shipment_status", "is_delayed", "delay_days", "priority"},
+    "slicer_months": {"delivery_month"},
+}
+
+
+@pytest.mark.parametrize("name", REPORT_COLUMNS)
+def test_reports_scan_only_their_columns_of_one_table(spark, folder, name):
+    plan = _plan(getattr(jobs, name)(spark, folder))
+    scans = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert [set(re.findall(r"(\w+):", scan)) for scan in scans] == [REPORT_COLUMNS[name]]
+    assert "Join" not in plan
+
+
+def test_changed_exports_are_cleaned_again(spark, scratch_dir, folder):
+    for name in ("suppliers", "warehouses", "products", "inventory", "purchase_orders", "shipments"):
+        rows = spark.read.parquet(f"{folder}/{name}.parquet")
+        rows.write.parquet(f"{scratch_dir}/{name}.parquet")
+    before = jobs.delivery_overview(spark, scratch_dir).first()
+    assert jobs.delivery_overview(spark, scratch_dir).first() == before == jobs.delivery_overview(spark, folder).first()
+    more = spark.read.parquet(f"{folder}/shipments.parquet").limit(5).withColumn("shipment_id", F.concat(F.lit("NEW-"), "shipment_id"))
+    more.write.mode("append").parquet(f"{scratch_dir}/shipments.parquet")
+    assert jobs.delivery_overview(spark, scratch_dir).first().total_shipments == before.total_shipments + 5
