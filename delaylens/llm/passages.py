@@ -2,24 +2,30 @@
 
 Every run of `window` words is an edge of a de Bruijn graph over the corpus. Edges are dealt out by the smallest
 hash among their inner word runs, so neighbouring edges travel and meet together; there each finds its earliest source,
-and edges whose sources also follow one another compact into one path. Paths are then joined back to their documents.
+and edges whose sources also follow one another compact into one path. Each path is then taken to its source, which
+answers for the words there by a second hash, and back to its own document, where only a path whose words agree is cut.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylens.llm.textscan import Words, mix, shingles, split_words, whole
+from delaylens.llm.textscan import Words, mix, powers, range_hashes, shingles, split_words, whole
 
 CORE_WORDS = 5
 GROUP_BYTES = 6_000_000
+CORE_EDGES = 1_000_000  # a core with more different edges is split over several groups
 LAST = np.iinfo(np.int64).max
+PROOF_BYTE_BASE, PROOF_WORD_BASE = 0xD6E8FEB86659FD93, 0xA0761D6478BD642F
 
-EDGES = "doc_id bigint, start int, core bigint, checks binary"
+EDGES = "part bigint, doc_id bigint, start int, hashes binary"
 PATHS = "doc_id bigint, start int, length int, source_doc bigint, source_start int"
+PROVEN = f"{PATHS}, proof bigint"
 SPANS = "array<struct<start:int,length:int,source_doc:bigint,source_start:int>>"
 
 
@@ -47,6 +53,30 @@ class _Group:
         self.doc = self.ids[self.words.row[self.at]]
         self.start = self.at - self.base[self.words.row[self.at]]
 
+    def cores(self, window: int) -> np.ndarray:
+        """For each window the smallest hash among its inner runs of CORE_WORDS words."""
+        inner_hashes = np.full(len(self.words.row) + 1, np.iinfo(np.uint64).max, dtype=np.uint64)
+        inner, hashes = shingles(self.words, CORE_WORDS)
+        inner_hashes[inner] = hashes
+        least = inner_hashes[self.at]
+        for k in range(1, window - CORE_WORDS + 1):
+            np.minimum(least, inner_hashes[self.at + k], out=least)
+        return least
+
+    def own(self) -> np.ndarray:
+        """The windows that are the first here with their words."""
+        return np.flatnonzero(self.earliest == np.arange(len(self.at)))
+
+    def proofs(self, docs: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """A hash of `lengths` words from the given places on, unrelated to the one that windows are matched by."""
+        if not len(docs):
+            return np.zeros(0, dtype=np.int64)
+        first = self.base[np.searchsorted(self.ids, docs)] + starts
+        words = range_hashes(self.texts.data, self.words.starts, self.words.ends, PROOF_BYTE_BASE)
+        power, inverse = powers(PROOF_WORD_BASE, len(words) + 1)
+        sums = np.r_[np.uint64(0), np.cumsum(words * power[: len(words)], dtype=np.uint64)]
+        return mix((sums[first + lengths] - sums[first]) * inverse[first]).view(np.int64)
+
 
 def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First index and length of each run, where breaks marks the first members."""
@@ -54,38 +84,45 @@ def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.r_[first, len(breaks)])
 
 
-def _edges(table: pa.Table, window: int) -> pa.Table:
-    """Runs of consecutive edges with one core: its hash and, for each edge, 32 more bits of the edge's own hash."""
+def _frequent_cores(table: pa.Table, window: int) -> pa.Table:
+    """How many different edges each core has in one group, for cores with more than one."""
+    group = _Group(table, window)
+    cores, times = np.unique(group.cores(window)[group.own()], return_counts=True)
+    return pa.table({"core": cores[times > 1].view(np.int64), "edges": times[times > 1].astype(np.int64)})
+
+
+def _edges(table: pa.Table, window: int, groups: int, spread: dict[int, int]) -> pa.Table:
+    """Runs of consecutive edges that go to the same group, with the hash of each edge.
+
+    A group holds all edges of its cores; the edges of a core in `spread` are dealt over that many groups by their own hash.
+    """
     group = _Group(table, window)
-    core = np.full(len(group.words.row) + 1, np.iinfo(np.uint64).max, dtype=np.uint64)
-    inner, hashes = shingles(group.words, CORE_WORDS)
-    core[inner] = hashes
-    least = core[group.at]
-    for k in range(1, window - CORE_WORDS + 1):
-        np.minimum(least, core[group.at + k], out=least)
-    own = np.flatnonzero(group.earliest == np.arange(len(group.at)))
-    at, least = group.at[own], least[own]
+    own = group.own()
+    at, core, hashes = group.at[own], group.cores(window)[own], group.hashes[own]
+    if spread:
+        frequent = np.array(sorted(spread), dtype=np.uint64)
+        over = np.array([spread[int(c)] for c in frequent], dtype=np.uint64)
+        place = np.minimum(np.searchsorted(frequent, core), len(frequent) - 1)
+        core = np.where(frequent[place] == core, core + np.uint64(1) + hashes % over[place], core)
+    part = (mix(core) % np.uint64(groups)).astype(np.int64)
     breaks = np.ones(len(own), dtype=bool)
-    breaks[1:] = (at[1:] != at[:-1] + 1) | (least[1:] != least[:-1]) | (group.doc[own][1:] != group.doc[own][:-1])
+    breaks[1:] = (at[1:] != at[:-1] + 1) | (part[1:] != part[:-1]) | (group.doc[own][1:] != group.doc[own][:-1])
     first, sizes = _runs(breaks)
-    checks = (group.hashes[own] >> np.uint64(32)).astype(np.uint32)
-    offsets = np.r_[0, np.cumsum(4 * sizes)].astype(np.int32)
-    packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(checks)])
-    return pa.table({"doc_id": group.doc[own][first], "start": group.start[own][first].astype(np.int32),
-                     "core": least[first].view(np.int64), "checks": packed})
+    offsets = np.r_[0, np.cumsum(8 * sizes)]
+    packed = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])
+    return pa.table({"part": part[first], "doc_id": group.doc[own][first], "start": group.start[own][first].astype(np.int32),
+                     "hashes": packed.cast(pa.binary())})
 
 
 def _paths(table: pa.Table) -> pa.Table:
     """Of edges that an earlier document holds, the maximal runs whose earliest sources are consecutive too."""
     docs, starts = table.column("doc_id").to_numpy(), table.column("start").to_numpy().astype(np.int64)
-    _, offsets, data = table.column("checks").combine_chunks().buffers() if table.num_rows else (None, b"", b"")
-    packed = table.column("checks").combine_chunks()
+    packed = table.column("hashes").combine_chunks()
+    _, offsets, data = packed.buffers()
     offsets = np.frombuffer(offsets, np.int32)[packed.offset : packed.offset + len(packed) + 1]
-    checks = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(np.uint32)
-    sizes = np.diff(offsets) // 4
+    edge = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(np.uint64)
+    sizes = np.diff(offsets) // 8
     run = np.repeat(np.arange(len(sizes)), sizes)
-    core = table.column("core").to_numpy().view(np.uint64)
-    edge = mix(core)[run] + checks.astype(np.uint64)
     doc, start = docs[run], starts[run] + np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     order = np.lexsort((start, doc, edge))
     new = np.r_[True, edge[order][1:] != edge[order][:-1]]
@@ -96,6 +133,14 @@ def _paths(table: pa.Table) -> pa.Table:
     return _compact(doc, start, source_doc, source_start, run)
 
 
+def _prove(table: pa.Table, paths: pa.Table, window: int) -> pa.Table:
+    """Each path with a hash of the words that its source has at the place it names."""
+    group = _Group(table, window)
+    lengths = paths.column("length").to_numpy().astype(np.int64) + (window - 1)
+    proof = group.proofs(paths.column("source_doc").to_numpy(), paths.column("source_start").to_numpy(), lengths)
+    return paths.select(["doc_id", "start", "length", "source_doc", "source_start"]).append_column("proof", pa.array(proof))
+
+
 def _compact(doc: np.ndarray, start: np.ndarray, source_doc: np.ndarray, source_start: np.ndarray, run: np.ndarray) -> pa.Table:
     """Join consecutive edges of a document into one path while their sources are consecutive as well."""
     breaks = np.ones(len(doc), dtype=bool)
@@ -109,6 +154,9 @@ def _compact(doc: np.ndarray, start: np.ndarray, source_doc: np.ndarray, source_
 def _cut(table: pa.Table, paths: pa.Table, window: int) -> pa.Table:
     """Each document's text without the words of repeated paths, and those paths with their sources."""
     group = _Group(table, window)
+    lengths = paths.column("length").to_numpy().astype(np.int64) + (window - 1)
+    words_here = group.proofs(paths.column("doc_id").to_numpy(), paths.column("start").to_numpy(), lengths)
+    paths = paths.filter(pa.array(words_here == paths.column("proof").to_numpy()))
     n = len(group.at)
     source_doc, source_start = group.doc[group.earliest], group.start[group.earliest]
     # a path names its windows by document and first word; doc_ids are sorted, so their place is found by search
@@ -161,15 +209,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    groups = F.lit(1 + size // GROUP_BYTES)
+    groups = 1 + size // GROUP_BYTES
 
     def group(column: str) -> F.Column:
-        return F.pmod(F.xxhash64(F.nullif(F.col(column), F.lit(int(LAST)))), groups)
+        return F.pmod(F.xxhash64(F.nullif(F.col(column), F.lit(int(LAST)))), F.lit(groups))
 
     grouped = docs.select(group("doc_id").alias("part"), "doc_id", "text")
-    edges = grouped.groupBy("part").applyInArrow(lambda table: _edges(table, window), EDGES)
-    paths = (edges.withColumn("part", F.pmod(F.xxhash64("core"), groups)).groupBy("part")
-             .applyInArrow(_paths, PATHS).select(group("doc_id").alias("part"), "*"))
-    return grouped.groupBy("part").cogroup(paths.groupBy("part")).applyInArrow(
+    by_document = grouped.groupBy("part")
+    # a part of the groups tells which cores are too frequent for one group; it decides only where edges meet
+    looked_at = math.isqrt(groups)
+    counts = (grouped.where(F.col("part") < looked_at).groupBy("part").applyInArrow(lambda table: _frequent_cores(table, window), "core bigint, edges bigint")
+              .groupBy("core").agg((F.sum("edges") * groups / looked_at / CORE_EDGES).alias("times")).where("times > 1"))
+    spread = {r.core % 2**64: math.ceil(r.times) for r in counts.collect()}
+
+    edges = by_document.applyInArrow(lambda table: _edges(table, window, groups, spread), EDGES)
+    paths = edges.groupBy("part").applyInArrow(_paths, PATHS)
+    proven = by_document.cogroup(paths.select(group("source_doc").alias("part"), "*").groupBy("part")).applyInArrow(
+        lambda table, found: _prove(table, found, window), PROVEN)
+    return by_document.cogroup(proven.select(group("doc_id").alias("part"), "*").groupBy("part")).applyInArrow(
         lambda table, found: _cut(table, found, window),
         f"doc_id bigint, text string, n_words bigint, n_removed bigint, spans {SPANS}")

@@ -2,8 +2,10 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from delaylens.llm import passages
 from delaylens.llm.passages import remove_repeated_passages
 
 
@@ -49,6 +51,27 @@ def test_removal_equals_a_search_of_every_window(spark, monkeypatch):
         assert sorted(tuple(r) for r in got) == plain(rows, 13)
 
 
+def test_many_different_windows_around_one_phrase(spark, monkeypatch):
+    monkeypatch.setattr("delaylens.llm.passages.GROUP_BYTES", 3_000)
+    monkeypatch.setattr("delaylens.llm.passages.CORE_EDGES", 20)
+    rng = random.Random(8)
+    phrase = "all rights reserved by the hub"
+    rows = [(i, " ".join([*(f"w{rng.randrange(50)}" for _ in range(12)), phrase, *(f"w{rng.randrange(3)}" for _ in range(9))])) for i in range(400)]
+    rows += [(1000 + i, text) for i, text in rows[::7]]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).select("doc_id", "n_words", "n_removed", "text")
+    assert sorted(tuple(r) for r in got.collect()) == plain(rows, 13)
+
+
+def test_a_path_whose_source_has_other_words_is_not_cut():
+    words, others = [f"w{i}" for i in range(60)], [f"z{i}" for i in range(15)]
+    table = pa.table({"doc_id": [1, 2], "text": [" ".join(words), " ".join([*words[:30], *others])]})
+    kinds = {"doc_id": pa.int64(), "start": pa.int32(), "length": pa.int32(), "source_doc": pa.int64(), "source_start": pa.int32()}
+    claims = pa.table([pa.array(c, k) for c, k in zip(([2, 2], [0, 30], [18, 3], [1, 1], [0, 7]), kinds.values(), strict=True)], names=list(kinds))
+    first, second = table.slice(0, 1), table.slice(1, 1)
+    kept = passages._cut(second, passages._prove(first, claims, 13), 13).to_pylist()[0]
+    assert kept["n_removed"] == 30 and kept["text"] == " ".join(others)
+
+
 def test_spans_name_where_the_passage_came_from(spark):
     passage = " ".join(f"w{i}" for i in range(20))
     rows = [(5, f"a b {passage}"), (9, f"c {passage} d"), (2, "short"), (11, f"{passage}")]
