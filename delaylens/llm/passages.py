@@ -23,7 +23,7 @@ CORE_EDGES = 1_000_000  # a core with more different edges is split over several
 LAST = np.iinfo(np.int64).max
 PROOF_BYTE_BASE, PROOF_WORD_BASE = 0xD6E8FEB86659FD93, 0xA0761D6478BD642F
 
-EDGES = "part bigint, doc_id bigint, start int, hashes binary"
+EDGES = "part bigint, docs binary, starts binary, sizes binary, hashes binary"
 PATHS = "doc_id bigint, start int, length int, source_doc bigint, source_start int"
 PROVEN = f"{PATHS}, proof bigint"
 SPANS = "array<struct<start:int,length:int,source_doc:bigint,source_start:int>>"
@@ -92,7 +92,7 @@ def _frequent_cores(table: pa.Table, window: int) -> pa.Table:
 
 
 def _edges(table: pa.Table, window: int, groups: int, spread: dict[int, int]) -> pa.Table:
-    """Runs of consecutive edges that go to the same group, with the hash of each edge.
+    """One row for each group that gets edges from here: document, first word and size of every run of them, and their hashes.
 
     A group holds all edges of its cores; the edges of a core in `spread` are dealt over that many groups by their own hash.
     """
@@ -105,25 +105,33 @@ def _edges(table: pa.Table, window: int, groups: int, spread: dict[int, int]) ->
         place = np.minimum(np.searchsorted(frequent, core), len(frequent) - 1)
         core = np.where(frequent[place] == core, core + np.uint64(1) + hashes % over[place], core)
     part = (mix(core) % np.uint64(groups)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    own, at, part = own[order], at[order], part[order]
     breaks = np.ones(len(own), dtype=bool)
     breaks[1:] = (at[1:] != at[:-1] + 1) | (part[1:] != part[:-1]) | (group.doc[own][1:] != group.doc[own][:-1])
     first, sizes = _runs(breaks)
-    offsets = np.r_[0, np.cumsum(8 * sizes)]
-    packed = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])
-    return pa.table({"part": part[first], "doc_id": group.doc[own][first], "start": group.start[own][first].astype(np.int32),
-                     "hashes": packed.cast(pa.binary())})
+    parts, run_bounds = np.unique(part[first], return_index=True)
+    edge_bounds = np.searchsorted(part, parts)
+    return pa.table({"part": parts, "docs": _pack(group.doc[own][first], run_bounds), "starts": _pack(group.start[own][first].astype(np.int32), run_bounds),
+                     "sizes": _pack(sizes.astype(np.int32), run_bounds), "hashes": _pack(hashes[order], edge_bounds)})
+
+
+def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The values in binary cells; a cell begins at each of the bounds."""
+    offsets = values.itemsize * np.r_[bounds, len(values)].astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
+
+
+def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """All values of packed cells, one after the other."""
+    return np.frombuffer(b"".join(cell.as_buffer() for cell in column), dtype=kind)
 
 
 def _paths(table: pa.Table) -> pa.Table:
     """Of edges that an earlier document holds, the maximal runs whose earliest sources are consecutive too."""
-    docs, starts = table.column("doc_id").to_numpy(), table.column("start").to_numpy().astype(np.int64)
-    packed = table.column("hashes").combine_chunks()
-    _, offsets, data = packed.buffers()
-    offsets = np.frombuffer(offsets, np.int32)[packed.offset : packed.offset + len(packed) + 1]
-    edge = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(np.uint64)
-    sizes = np.diff(offsets) // 8
+    docs, starts, sizes, edge = (_unpack(table.column(c), k) for c, k in (("docs", np.int64), ("starts", np.int32), ("sizes", np.int32), ("hashes", np.uint64)))
     run = np.repeat(np.arange(len(sizes)), sizes)
-    doc, start = docs[run], starts[run] + np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    doc, start = docs[run], starts[run].astype(np.int64) + np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     order = np.lexsort((start, doc, edge))
     new = np.r_[True, edge[order][1:] != edge[order][:-1]]
     source = np.empty(len(order), dtype=np.int64)
