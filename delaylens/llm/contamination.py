@@ -8,6 +8,8 @@ words stand between them: equal ones often stand for different things. Windows w
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,14 @@ from pyspark.sql import functions as F
 UNITS = ("mm cm m km inch inches ft feet mile miles mg g kg t lb lbs oz ml l litre litres liter liters s sec seconds min minutes h hours "
          "day days week weeks month months year years percent eur euro euros usd dollar dollars gbp pound pounds cent cents").split()
 MOST_BROADCAST_WINDOWS = 200_000
-LEAST_FIXED_WORDS = 2  # a window with fewer says too little to match by itself when its numbers don't map one to one
+LEAST_FIXED_WORDS = 2  # a window with fewer different ones says too little to match by its template
+LEAST_WORDS = 4  # items with fewer words turn up by chance in any text
 
 
 def words_of(text: Column) -> Column:
-    """Words in lower case without marks; a name (a capitalised word inside a sentence) begins with the character \\x02."""
+    """Words in lower case without marks; a name (any capitalised word, as names begin sentences too) begins with the character \x02."""
     joined = F.regexp_replace(text, r"(?<=\p{N})[.,:](?=\p{N})", "")
-    named = F.regexp_replace(joined, r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})", "\x02")
+    named = F.regexp_replace(joined, r"(?<![\p{L}\p{N}])(?=\p{Lu}\p{Ll})", "\x02")
     return F.filter(F.split(F.lower(named), r"[^\p{L}\p{N}\x02]+"), lambda w: w != "")
 
 
@@ -31,14 +34,52 @@ def placeholder(word: Column) -> Column:
             .when(word.isin(UNITS), F.lit("<unit>")))
 
 
+def bound(value: Column, then: Callable[[Column], Column]) -> Column:
+    """then(value), with value computed once and not once for each use or element."""
+    return F.transform(F.array(value), then)[0]
+
+
 def template_windows(texts: DataFrame, key: str, window: int) -> DataFrame:
-    """key, position, hash and words of every run of `window` template tokens."""
-    tokens = F.transform("words", lambda w: F.xxhash64(F.coalesce(placeholder(w), w)))
-    split = texts.select(key, words_of(F.col("text").cast("string")).alias("words")).where(F.size("words") >= window)
-    hashed = split.select(key, "words", tokens.alias("tokens"))
-    runs = F.transform(F.sequence(F.lit(1), F.size("tokens") - (window - 1)), lambda i: F.xxhash64(F.slice("tokens", i, window)))
-    return hashed.select(key, "words", F.posexplode(runs).alias("position", "run")).select(
-        key, "position", "run", F.slice("words", F.col("position") + 1, window).alias("words"))
+    """key, position, hash and words of every run of `window` template tokens.
+
+    Where a run has hardly a fixed word, its hash is taken over its own values: a row of numbers only equals the same numbers.
+    """
+    left_open = F.array(*[F.xxhash64(F.lit(kind)) for kind in ("<number>", "<name>", "<unit>")])
+
+    def cut(words: Column, tokens: Column) -> Column:
+        def run(i: Column) -> Column:
+            own, template = F.slice(words, i, window), F.slice(tokens, i, window)
+            fixed = F.size(F.array_except(template, left_open))
+            return F.struct((i - 1).alias("position"), F.when(fixed >= LEAST_FIXED_WORDS, F.xxhash64(template)).otherwise(F.xxhash64(own)).alias("run"), own.alias("words"))
+
+        return F.when(F.size(words) >= window, F.transform(F.sequence(F.lit(1), F.size(words) - (window - 1)), run))
+
+    tokens = lambda words: F.transform(words, lambda w: F.xxhash64(F.coalesce(placeholder(w), w)))
+    runs = bound(words_of(F.col("text").cast("string")), lambda words: bound(tokens(words), lambda t: cut(words, t)))
+    return texts.select(key, F.inline(runs))
+
+
+def short_items(docs: DataFrame, items: DataFrame, window: int) -> DataFrame | None:
+    """Documents that hold an item of fewer than `window` words, word for word; None if there is no such item.
+
+    Items under LEAST_WORDS words count only where a document has no other words.
+    """
+    plain = lambda text: F.transform(words_of(text.cast("string")), lambda w: F.ltrim(w, F.lit("\x02")))
+    short = (items.select("item_id", plain(F.col("text")).alias("words")).where(F.size("words").between(1, window - 1))
+             .select("item_id", F.size("words").alias("n"), F.xxhash64("words").alias("run")).checkpoint())
+    sizes = sorted(r.n for r in short.select("n").distinct().collect())
+    if not sizes:
+        return None
+
+    def runs(words: Column, n: int) -> Column:
+        found = F.transform(F.sequence(F.lit(1), F.size(words) - (n - 1)), lambda i: F.xxhash64(F.slice(words, i, n)))
+        return F.when((F.size(words) == n) | ((F.size(words) > n) & F.lit(n >= LEAST_WORDS)), found).otherwise(F.array().cast("array<bigint>"))
+
+    every = bound(plain(F.col("text")), lambda words: F.array_distinct(F.concat(*[runs(words, n) for n in sizes])))
+    side = short.select("run", "item_id")
+    side = F.broadcast(side) if short.count() <= MOST_BROADCAST_WINDOWS else side
+    found = docs.select("doc_id", F.explode(every).alias("run")).join(side, "run")
+    return found.select("doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(0).alias("n_slots"), F.lit(False).alias("changed")).distinct()
 
 
 def telling(slots: Column, window: int) -> Column:
@@ -74,16 +115,18 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
 
     A document holds an item if it has `least_share` of the item's template windows with consistent slots, or
     `passage_words` of its words in a row, however long the item is. share: part of those windows found in the document.
-    n_slots: distinct placeholder values in them; changed: whether any differs from the benchmark's. Texts of fewer
-    than `window` words, empty and NULL ones match nothing; repeated rows count once. Other columns are ignored.
+    n_slots: distinct placeholder values in them; changed: whether any differs from the benchmark's. Items of fewer than
+    `window` words are found word for word, and those under four only as a whole document. Empty and NULL texts match
+    nothing; repeated rows count once. Other columns are ignored.
     """
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     items = benchmark.select("item_id", "text").distinct()
     known = template_windows(items, "item_id", window).select(
         "item_id", F.col("position").alias("item_position"), "run", F.col("words").alias("item_words")).checkpoint()
     count = known.count()
     sizes = known.groupBy("item_id").agg(F.countDistinct("item_position").alias("n_windows"))
     side = F.broadcast(known) if count <= MOST_BROADCAST_WINDOWS else known
-    matched = template_windows(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", window).join(side, "run")
+    matched = template_windows(docs, "doc_id", window).join(side, "run")
     slots = F.filter(F.zip_with("item_words", "words", lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
                      lambda p: placeholder(p.a).isNotNull())
     # one alignment of an item with a document: its windows keep their distance
@@ -93,7 +136,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
                .select("doc_id", "item_id", consistent_windows(F.col("windows"), window).alias("windows")))
     values = F.array_distinct(F.flatten("windows.slots"))
     in_a_row = longest_run(F.transform(F.filter("windows", lambda w: telling(w.slots, window)), lambda w: w.item_position)) + (window - 1)
-    return (aligned.withColumn("slots", values)
+    short = short_items(docs, items, window)
+    long = (aligned.withColumn("slots", values)
             .select("doc_id", "item_id", F.size("slots").alias("n_slots"), F.exists("slots", lambda p: p.a != p.b).alias("changed"),
                     in_a_row.alias("in_a_row"), F.explode("windows.item_position").alias("item_position"))
             .groupBy("doc_id", "item_id").agg(F.countDistinct("item_position").alias("found"), F.max("n_slots").alias("n_slots"),
@@ -101,3 +145,4 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
             .join(sizes, "item_id").withColumn("share", F.col("found") / F.col("n_windows"))
             .where((F.col("share") >= least_share) | (F.col("in_a_row") >= passage_words))
             .select("doc_id", "item_id", "share", "n_slots", "changed"))
+    return long if short is None else long.unionByName(short)

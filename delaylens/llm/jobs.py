@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +64,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return contamination.contaminated_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
 
 
-def private_values(spark: SparkSession, folder: str, key: str = "trial key") -> DataFrame:
-    """Every document's text with pseudonyms for personal values; pass a secret key for data that leaves the house."""
+def private_values(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document's text with pseudonyms for personal values.
+
+    The key is the argument or the setting spark.delaylens.pseudonymKey. Without either a new one is drawn, so that values
+    are linked within this result only, and nobody can undo or repeat it.
+    """
+    key = key or spark.conf.get("spark.delaylens.pseudonymKey", None) or token_hex(16)
     return privacy.pseudonymise(read(spark, folder, "documents"), key).select("doc_id", "text", "n_private")
 
 

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+MOST_STEPS = 100  # three in five dates lie after the 12th, so fewer than one walk in 10**39 is longer
 DAY_ZERO, DAYS = "1900-01-01", 270 * 270
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![/.-]?\d)"
-PHONE = r"(?<![\d+])\+?(?:\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)"
+PHONE = (r"(?<![\d+])(?:\+?(?:\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}|(?:\+?1 )?[2-9]\d\d [2-9]\d\d \d{4}"
+         r"|\+\d{1,3}(?:[ .-]\(?\d{1,5}\)?){2,5}|\+\d{8,15})(?![ .-]?\d)")  # in American groups, or international after a +
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
 SECRET = r"(?<![0-9A-Za-z])(?=[a-fA-F]*\d)[0-9a-fA-F]{28,64}(?![0-9A-Za-z])"
@@ -70,16 +72,32 @@ def _card(value: Column, digits: Column, key: str) -> Column:
     return _bound(inner, lambda d: _refill(value, F.concat(d, ((10 - luhn_sum(F.concat(d, F.lit("0"))) % 10) % 10).cast("string"))))
 
 
+def _day(value: Column, form: str) -> Column:
+    """The number of a date written in `form`, counted from DAY_ZERO; NULL for other values."""
+    day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(DAY_ZERO).cast("date"))
+    return F.when(day.between(0, DAYS - 1), day)
+
+
+def _move_day(day: Column, key: str) -> Column:
+    return _bound(feistel(F.floor(day / 270), day % 270, F.lit(270), F.lit(270), key + "date"), lambda p: (p.left * 270 + p.right).cast("int"))
+
+
 def _date(value: Column, key: str) -> Column:
-    """A date between 1900 and 2099 written in the same way; other values stay."""
+    """A date between 1900 and 2096 written in the same way; other values stay.
+
+    A date with slashes has its day first, unless only month first makes it a date. Those move on until they are such a date
+    again, so no two dates get one pseudonym.
+    """
+    date = lambda day: F.date_add(F.lit(DAY_ZERO).cast("date"), day.cast("int"))
+    moved_in = lambda form: lambda d: F.when(d.isNotNull(), F.date_format(date(_move_day(d, key)), form))
     out = value
     for pattern, form in ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d{2}/", "dd/MM/yyyy"), (r"^\d{2}\.", "dd.MM.yyyy")):
-        day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(DAY_ZERO).cast("date"))
-        pair = lambda d: feistel(F.floor(d / 270), d % 270, F.lit(270), F.lit(270), key + "date")
-        moved = _bound(day, lambda d: F.when(d.between(0, DAYS - 1), _bound(pair(d), lambda p: F.date_format(
-            F.date_add(F.lit(DAY_ZERO).cast("date"), (p.left * 270 + p.right).cast("int")), form))))
+        moved = _bound(_day(value, form), moved_in(form))
         out = F.when(value.rlike(pattern), F.coalesce(moved, value)).otherwise(out)
-    return out
+    step = lambda day, _: F.when(F.dayofmonth(date(day)) > 12, day).otherwise(_move_day(day, key))
+    month_first = _bound(_day(value, "MM/dd/yyyy"), lambda d: F.when(d.isNotNull(), F.date_format(date(
+        F.aggregate(F.sequence(F.lit(1), F.lit(MOST_STEPS)), _move_day(d, key), step)), "MM/dd/yyyy")))
+    return F.when(value.rlike("^(?:0[1-9]|1[0-2])/(?:1[3-9]|[23][0-9])/"), F.coalesce(month_first, value)).otherwise(out)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -95,7 +113,9 @@ def pseudonym(value: Column, key: str) -> Column:
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     local = F.lower(F.substring(F.sha2(F.concat_ws("|", F.lit(key + "mail"), F.lower(value)), 256), 1, 12))
     secret = F.substring(F.concat(F.sha2(F.concat_ws("|", F.lit(key + "secret"), F.lower(value)), 256)), F.lit(1), F.length(value))
-    phone = F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), permute_digits(F.right(digits, F.lit(10)), key + "phone"))
+    country = F.when(value.rlike(r"^\+\d{1,3}[ .(-]"), F.length(F.regexp_extract(value, r"^\+(\d+)", 1))).when(
+        value.startswith("+"), F.greatest(F.length(digits) - 10, F.lit(2))).otherwise(F.length(digits) - 10)
+    phone = F.concat(F.substring(digits, F.lit(1), country), permute_digits(F.right(digits, F.length(digits) - country), key + "phone"))
     return (F.when(value.contains("@"), F.concat(F.lit("u"), local, F.lit("@"), F.substring_index(value, "@", -1)))
             .when(whole(ADDRESS), _address(value, key))
             .when(whole(DATE), _date(value, key))

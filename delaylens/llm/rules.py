@@ -179,14 +179,16 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = 2
 
     base_failed: under 50 words, or over half of them in three-word runs that the text repeats. kept: not base_failed,
     and no learned rule holds. Rules are learned from at most `sample_rows` rows of `labels` (doc_id, quality 0 or 1),
-    taken by a hash of doc_id, among documents that pass the base rules; without labels of both kinds there are no
+    taken by a hash of doc_id, as far as their documents pass the base rules; without labels of both kinds there are no
     rules. A NULL or empty text has no words and fails. Repeated rows are judged alike; other columns are ignored.
     """
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     stats = text_statistics(docs).withColumn("base_failed", base_failed).checkpoint()
-    sample = (labels.select(F.col("doc_id").cast("bigint"), (F.col("quality") == 0).alias("bad")).where("doc_id is not null and bad is not null")
-              .dropDuplicates(["doc_id"]).join(stats.where("not base_failed").dropDuplicates(["doc_id"]), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).toPandas())
+    chosen = (labels.select(F.col("doc_id").cast("bigint"), (F.col("quality") == 0).alias("bad")).where("doc_id is not null and bad is not null")
+              .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    # the sample is bounded by sample_rows before it meets the documents, so no task sends more than its share
+    sample = (stats.where("not base_failed").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+              .orderBy(F.xxhash64("doc_id"), "doc_id").toPandas())
     values = {k: (sample[a] / np.maximum(sample[b], 1)).to_numpy() for k, (a, b) in RATIOS.items()}
     rules = learn_rules(values, sample["bad"].to_numpy(dtype=bool)) if len(sample) else []
     return stats.withColumn("kept", ~F.col("base_failed") & rule_verdict(rules))

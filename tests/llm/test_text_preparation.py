@@ -1,6 +1,7 @@
 """Decontamination, pseudonyms, chat rendering, mixing and the pipeline (texts and personal data are made up for the tests)."""
 
 import datetime as dt
+import random
 import re
 
 import pytest
@@ -118,3 +119,65 @@ def data_dir():
     import os
 
     return os.environ["TEST_DATA_DIR"]
+
+
+def found_items(spark, texts, items):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    return {(r.doc_id, r.item_id): r.changed for r in contaminated_documents(docs, benchmark).collect()}
+
+
+def test_names_that_begin_sentences_may_change(spark):
+    item = "Anna has 12 apples and buys 5 more at the shop. Anna gives 3 apples to Ben. How many apples are left?"
+    other = item.replace("Anna", "Carlos").replace("Ben", "Dora").replace("12", "40").replace("3 apples", "7 apples")
+    assert found_items(spark, [item, other, "Carlos has a cat. Dora is away for the whole week."], [item]) == {(0, 0): False, (1, 0): True}
+
+
+def test_short_items_are_found_word_for_word(spark):
+    items = ["What is the capital of France?", "Name it.", "Why not?"]
+    texts = ["Quiz: what is the capital of France? Think.", "What is the capital of Spain?", "They name it every day. Why not?", "name it", "x"]
+    assert found_items(spark, texts, items) == {(0, 0): False, (3, 1): False}
+
+
+def test_long_rows_of_numbers_take_no_time(spark):
+    numbers = [str(7 * i % 1000) for i in range(100_000)]
+    items = [" ".join(map(str, range(60))), "Add up the numbers " + " ".join(numbers[500:540])]
+    assert found_items(spark, [" ".join(numbers), "Words before " + " ".join(map(str, range(60)))], items) == {(0, 1): False, (1, 0): False}
+
+
+def test_leaks_equal_a_search_of_all_windows(spark):
+    """Verbatim pieces of items in random texts without names, numbers and units."""
+    rng = random.Random(2)
+    vocabulary = [a + b for a in "bdfgklmnprst" for b in ("ala", "ore", "ini")]
+    items = [rng.choices(vocabulary, k=rng.randrange(8, 40)) for _ in range(12)]
+    texts = []
+    for _ in range(150):
+        item = rng.choice(items)
+        start = rng.randrange(len(item))
+        texts.append([*rng.choices(vocabulary, k=rng.randrange(30)), *item[start : start + rng.randrange(5, 40)], *rng.choices(vocabulary, k=rng.randrange(30))])
+
+    def holds(text, item):
+        inside = {tuple(text[i : i + 8]) for i in range(len(text) - 7)}
+        hits = [tuple(item[i : i + 8]) in inside for i in range(len(item) - 7)]
+        in_a_row = max((len(run) for run in "".join("x" if h else " " for h in hits).split()), default=-7) + 7
+        return sum(hits) / len(hits) >= 0.5 or in_a_row >= 13
+
+    want = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if holds(text, item)}
+    assert set(found_items(spark, map(" ".join, texts), map(" ".join, items))) == want and len(want) > 50
+
+
+def test_dates_and_telephone_numbers_in_other_forms(spark):
+    values = ["12/31/1990", "743 555 3824", "+1 743 555 3824", "+44 20 7946 0958", "+49 30 1234567", "+442079460958", "+1 (743) 555-3824"]
+    docs = spark.createDataFrame([(i, f"Note: {v}, see 12 100 750 1000 or 31/31/1990.") for i, v in enumerate(values)], "doc_id int, text string")
+    got = {r.doc_id: r for r in pseudonymise(docs, "k").collect()}
+    for i, value in enumerate(values):
+        new = re.fullmatch(r"Note: (.*), see 12 100 750 1000 or 31/31/1990\.", got[i].text)[1]
+        assert new != value and got[i].n_private == 1 and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", value), value
+    assert got[3].text.startswith("Note: +44 ") and got[1].text[6:18] == got[2].text[9:21]
+
+
+def test_month_first_dates_stay_valid_and_distinct(spark):
+    dates = spark.range(1, 3000).select(F.date_format(F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int")), "MM/dd/yyyy").alias("text"))
+    new = [r.text for r in pseudonymise(dates, "k").collect()]
+    assert len(set(new)) == len(new)
+    assert all(dt.datetime.strptime(d, "%m/%d/%Y" if int(d[3:5]) > 12 else "%d/%m/%Y") for d in new)
