@@ -16,7 +16,7 @@ EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![/.-]?\d)"
 PHONE = (r"(?<![\d+])(?:\+?(?:\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}|(?:\+?1 )?[2-9]\d\d [2-9]\d\d \d{4}"
-         r"|\+\d{1,3}(?:[ .-]\(?\d{1,5}\)?){2,5}|\+\d{8,15})(?![ .-]?\d)")  # in American groups, or international after a +
+         r"|\+(?=(?:[ .()-]{0,2}\d){8})\d{1,3}(?:[ .-]\(?\d{1,8}\)?){1,5}|\+\d{8,15})(?![ .-]?\d)")  # in American groups, or international after a +
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
 SECRET = r"(?<![0-9A-Za-z])(?=[a-fA-F]*\d)[0-9a-fA-F]{28,64}(?![0-9A-Za-z])"
