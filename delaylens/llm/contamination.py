@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 UNITS = ("mm cm m km inch inches ft feet mile miles mg g kg t lb lbs oz ml l litre litres liter liters s sec seconds min minutes h hours "
          "day days week weeks month months year years percent eur euro euros usd dollar dollars gbp pound pounds cent cents").split()
 MOST_BROADCAST_WINDOWS = 200_000
-LEAST_FIXED_WORDS = 2  # a window with fewer different ones says too little to match by its template
+LEAST_FIXED_WORDS = 2  # a window with fewer says too little to match by itself when its numbers don't map one to one
+ROW_REACH = 3
 LEAST_WORDS = 4  # items with fewer words turn up by chance in any text
 
 
@@ -39,23 +40,30 @@ def bound(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), then)[0]
 
 
-def template_windows(texts: DataFrame, key: str, window: int) -> DataFrame:
-    """key, position, hash and words of every run of `window` template tokens.
+def template_tokens(words: Column) -> Column:
+    """A hash for each word: of its placeholder, or of the word itself if it is fixed.
 
-    Where a run has hardly a fixed word, its hash is taken over its own values: a row of numbers only equals the same numbers.
+    A value with ROW_REACH other values on either side counts by itself, so a row of numbers only equals the same numbers.
     """
-    left_open = F.array(*[F.xxhash64(F.lit(kind)) for kind in ("<number>", "<name>", "<unit>")])
+    def tokens(kinds: Column) -> Column:
+        def in_a_row(i: Column) -> Column:
+            near = F.lit(True)
+            for k in range(1, ROW_REACH + 1):
+                near = near & (i >= k) & F.get(kinds, i - k).isNotNull() & F.get(kinds, i + k).isNotNull()
+            return near
 
-    def cut(words: Column, tokens: Column) -> Column:
-        def run(i: Column) -> Column:
-            own, template = F.slice(words, i, window), F.slice(tokens, i, window)
-            fixed = F.size(F.array_except(template, left_open))
-            return F.struct((i - 1).alias("position"), F.when(fixed >= LEAST_FIXED_WORDS, F.xxhash64(template)).otherwise(F.xxhash64(own)).alias("run"), own.alias("words"))
+        return F.transform(words, lambda w, i: F.xxhash64(F.when(F.get(kinds, i).isNull() | in_a_row(i), w).otherwise(F.get(kinds, i))))
+
+    return bound(F.transform(words, placeholder), tokens)
 
+
+def template_windows(texts: DataFrame, key: str, window: int) -> DataFrame:
+    """key, position, hash and words of every run of `window` template tokens."""
+    def cut(words: Column, tokens: Column) -> Column:
+        run = lambda i: F.struct((i - 1).alias("position"), F.xxhash64(F.slice(tokens, i, window)).alias("run"), F.slice(words, i, window).alias("words"))
         return F.when(F.size(words) >= window, F.transform(F.sequence(F.lit(1), F.size(words) - (window - 1)), run))
 
-    tokens = lambda words: F.transform(words, lambda w: F.xxhash64(F.coalesce(placeholder(w), w)))
-    runs = bound(words_of(F.col("text").cast("string")), lambda words: bound(tokens(words), lambda t: cut(words, t)))
+    runs = bound(words_of(F.col("text").cast("string")), lambda words: bound(template_tokens(words), lambda tokens: cut(words, tokens)))
     return texts.select(key, F.inline(runs))
 
 
