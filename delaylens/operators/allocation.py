@@ -1,4 +1,4 @@
-"""Sharing free stock among the open orders that compete for it."""
+"""Sharing stock: among the open orders that compete for it, and between warehouses."""
 
 from __future__ import annotations
 
@@ -50,3 +50,41 @@ def allocate_open_orders(orders: DataFrame, inventory: DataFrame) -> DataFrame:
             .alias("allocation_status"),
         )
     )
+
+
+def plan_stock_transfers(stock_risk: DataFrame) -> DataFrame:
+    """Units to move between positions of a product, so that those at high stockout risk reach 1.5 times their reorder point.
+
+    Takes inventory_stockout_risk rows. Low-risk positions give what they hold above that level, if it is not reserved;
+    the largest surplus is used first, and the most urgent needs are met first. All needs of a product are laid end to
+    end on one line of units, and so are all surpluses: where the two overlap, stock moves. Sorting the ends finds the
+    overlaps without comparing every need with every surplus. A product has one position per warehouse, so few rows
+    share a product.
+    """
+    needy = F.col("stockout_risk_level") == "high"
+    above = F.col("on_hand_units").cast("bigint") - F.ceil(F.col("reorder_point") * F.lit(1.5))
+    spare = F.when(above <= F.col("available_units"), above).when(above > F.col("available_units"), F.col("available_units"))
+    positions = (
+        stock_risk.where(F.col("stockout_risk_level").isin("high", "low"))
+        .select("product_id", needy.alias("needy"), F.struct("inventory_id", "warehouse_id").alias("place"),
+                F.when(needy, -above).otherwise(spare).cast("bigint").alias("units"),
+                F.when(needy, F.col("stock_coverage_ratio")).alias("coverage"), F.when(needy, F.col("available_units")).alias("available"))
+        .where("units > 0").repartition("product_id")
+    )
+    served = Window.partitionBy("product_id", "needy").orderBy(
+        F.col("coverage").asc_nulls_last(), F.when(~F.col("needy"), -F.col("units")), F.col("available").asc_nulls_last(), "place.inventory_id"
+    ).rowsBetween(Window.unboundedPreceding, 0)
+    backwards = Window.partitionBy("product_id").orderBy(F.col("end").desc(), "needy")
+    so_far = backwards.rowsBetween(Window.unboundedPreceding, 0)
+    stretches = positions.withColumn("end", F.sum("units").over(served)).select(
+        "product_id",
+        F.last(F.when(~F.col("needy"), F.col("place")), ignorenulls=True).over(so_far).alias("giver"),
+        F.last(F.when(F.col("needy"), F.col("place")), ignorenulls=True).over(so_far).alias("taker"),
+        (F.col("end") - F.lead("end", 1, 0).over(backwards)).alias("units"),
+    )
+    return stretches.where("units > 0 and giver is not null and taker is not null").select(
+        "product_id",
+        F.col("giver.inventory_id").alias("from_inventory_id"), F.col("giver.warehouse_id").alias("from_warehouse_id"),
+        F.col("taker.inventory_id").alias("to_inventory_id"), F.col("taker.warehouse_id").alias("to_warehouse_id"),
+        "units",
+    )

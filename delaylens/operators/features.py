@@ -64,6 +64,22 @@ def modeling_frame(mart: DataFrame) -> DataFrame:
     return rows.dropna(subset=[*CATEGORICAL, *BASE_NUMERIC])
 
 
+def scoring_frame(mart: DataFrame) -> DataFrame:
+    """The mart rows in transit with the inputs of modeling_frame, made in the same way; NULL inputs stay, the target is NULL."""
+    status = F.lower(F.btrim(F.col("shipment_status").cast("string"), F.lit(WHITE_SPACE)))
+    return mart.where(status == F.lit("in_transit")).select(
+        "shipment_id",
+        *CATEGORICAL,
+        F.col("reliability_score").cast("string").try_cast("double").alias("reliability_score"),
+        F.col("order_quantity").cast("string").try_cast("double").alias("order_quantity"),
+        F.col("order_value_eur").cast("string").try_cast("double").alias("order_value_eur"),
+        truthy_flag("stockout_risk_flag").alias("stockout_risk_flag"),
+        truthy_flag("warehouse_overload_flag").alias("warehouse_overload_flag"),
+        F.month(F.col("order_date").cast("string").try_cast("date")).alias("order_month"),
+        F.lit(None).cast("double").alias(TARGET),
+    )
+
+
 def _class_quotas(counts: dict[int, int], test_fraction: float) -> dict[int, int]:
     """Largest-remainder split of ceil(fraction * n) test rows across classes (ties to class 1)."""
     n = sum(counts.values())

@@ -590,6 +590,56 @@ FROM (SELECT *, lead(valid_from) OVER (PARTITION BY shipment_id ORDER BY valid_f
 WHERE change_type <> 'delete'"""
 
 
+PLAN_STOCK_TRANSFERS_SQL = _KR + """,
+amounts AS (
+  SELECT *, CASE WHEN stockout_risk_level = 'high' THEN ceil(1.5 * reorder_point) - on_hand_units
+    WHEN stockout_risk_level = 'low' AND available_units IS NOT NULL
+    THEN least(on_hand_units - ceil(1.5 * reorder_point), available_units) END AS units
+  FROM kr),
+needs AS (
+  SELECT *, sum(units) OVER (PARTITION BY product_id ORDER BY stock_coverage_ratio NULLS LAST, available_units NULLS LAST, inventory_id
+    ROWS UNBOUNDED PRECEDING) AS upto
+  FROM amounts WHERE stockout_risk_level = 'high' AND units > 0),
+spares AS (
+  SELECT *, sum(units) OVER (PARTITION BY product_id ORDER BY units DESC, inventory_id ROWS UNBOUNDED PRECEDING) AS upto
+  FROM amounts WHERE stockout_risk_level = 'low' AND units > 0)
+SELECT n.product_id, s.inventory_id AS from_inventory_id, s.warehouse_id AS from_warehouse_id, n.inventory_id AS to_inventory_id,
+  n.warehouse_id AS to_warehouse_id, CAST(least(n.upto, s.upto) - greatest(n.upto - n.units, s.upto - s.units) AS BIGINT) AS units
+FROM needs n JOIN spares s ON n.product_id = s.product_id AND n.upto > s.upto - s.units AND s.upto > n.upto - n.units"""
+
+WAREHOUSE_BACKLOG_SQL = PREFIX + """,
+days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2026-01-01', DATE '2026-12-31', INTERVAL 1 DAY) AS t(d)),
+stays AS (
+  SELECT warehouse_id, ship_date, promised_delivery_date, order_value_eur,
+    CASE WHEN shipment_status = 'delivered' THEN actual_delivery_date ELSE DATE '9999-12-31' END AS gone
+  FROM base WHERE shipment_status IN ('delivered', 'in_transit')),
+places AS (SELECT DISTINCT warehouse_id FROM base)
+SELECT p.warehouse_id, d.day, count(s.ship_date) AS shipments_under_way,
+  count(CASE WHEN d.day > s.promised_delivery_date THEN 1 END) AS overdue_shipments,
+  CAST(coalesce(sum(CASE WHEN d.day > s.promised_delivery_date THEN s.order_value_eur END), 0) AS DECIMAL(24,2)) AS overdue_order_value_eur
+FROM places p CROSS JOIN days d
+LEFT JOIN stays s ON s.warehouse_id = p.warehouse_id AND s.ship_date <= d.day AND d.day < s.gone
+GROUP BY p.warehouse_id, d.day"""
+
+ESTIMATE_ARRIVALS_SQL = "WITH " + CLEAN + "," + REPAIRED + """,
+deliveries AS (
+  SELECT supplier_id, actual_delivery_date - ship_date AS took FROM r_shipments
+  WHERE shipment_status = 'delivered' AND actual_delivery_date >= ship_date),
+open AS (SELECT *, DATE '2027-01-01' - ship_date AS days_in_transit FROM r_shipments WHERE shipment_status = 'in_transit'),
+compared AS (
+  SELECT o.*, took, count(took) OVER (PARTITION BY shipment_id) AS n,
+    count(took) OVER (PARTITION BY shipment_id ORDER BY took RANGE UNBOUNDED PRECEDING) AS upto
+  FROM open o LEFT JOIN deliveries d ON d.supplier_id = o.supplier_id AND took >= days_in_transit)
+SELECT shipment_id, any_value(supplier_id) AS supplier_id, any_value(ship_date) AS ship_date,
+  any_value(promised_delivery_date) AS promised_delivery_date, any_value(days_in_transit) AS days_in_transit,
+  count(took) AS comparable_deliveries,
+  any_value(ship_date) + CAST(min(CASE WHEN 2 * upto >= n THEN took END) AS INTEGER) AS expected_arrival_date,
+  any_value(ship_date) + CAST(min(CASE WHEN 10 * upto >= 9 * n THEN took END) AS INTEGER) AS latest_arrival_date,
+  avg(CASE WHEN ship_date + CAST(took AS INTEGER) > promised_delivery_date THEN 1.0
+    WHEN ship_date + CAST(took AS INTEGER) <= promised_delivery_date THEN 0.0 END) AS late_probability
+FROM compared GROUP BY shipment_id"""
+
+
 def sql_by_job() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""
     out = {
@@ -651,6 +701,9 @@ def sql_by_job() -> dict[str, str]:
         "allocate_open_orders": ALLOCATE_OPEN_ORDERS_SQL,
         "as_of_delay_rates": AS_OF_DELAY_RATES_SQL,
         "build_shipment_history": BUILD_SHIPMENT_HISTORY_SQL,
+        "plan_stock_transfers": PLAN_STOCK_TRANSFERS_SQL,
+        "warehouse_backlog": WAREHOUSE_BACKLOG_SQL,
+        "estimate_arrivals": ESTIMATE_ARRIVALS_SQL,
     }
     for name in TABLES:
         out[f"clean_{name}"] = clean_table_sql(name)

@@ -17,7 +17,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylens.operators import allocation, cleaning, cube, dashboard, enrich, features, kpis, models, quality, reports, updates
+from delaylens.operators import allocation, cleaning, cube, dashboard, enrich, explain, features, kpis, models, quality, reports, transit, updates
 from delaylens.plans import etl, restatement, training
 from delaylens.plans.inputs import (
     base_from,
@@ -564,3 +564,26 @@ def build_shipment_history(spark: SparkSession, source_dir: str, output_dir: str
     path = table_path(output_dir or _pipeline_dir(spark, source_dir, "build_shipment_history"), "shipment_history")
     write_table(updates.shipment_history(export, feed(spark, source_dir)), path)
     return read_table(spark, path)
+
+
+def plan_stock_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return allocation.plan_stock_transfers(inventory_stockout_risk(spark, source_dir))
+
+
+def warehouse_backlog(
+    spark: SparkSession, source_dir: str, first_day: dt.date = dt.date(2026, 1, 1), last_day: dt.date = dt.date(2026, 12, 31)
+) -> DataFrame:
+    return transit.warehouse_backlog(base_rows(spark, source_dir), first_day, last_day)
+
+
+def estimate_arrivals(spark: SparkSession, source_dir: str, today: dt.date = dt.date(2027, 1, 1)) -> DataFrame:
+    return transit.estimate_arrivals(repair_delay_labels(spark, source_dir), today)
+
+
+def model_input_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    mart = mart_rows(spark, source_dir)
+    return explain.model_input_drift(features.modeling_frame(mart), features.scoring_frame(mart))
+
+
+def explain_delay_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return training.explain_delay_risk(spark, mart_rows(spark, source_dir))

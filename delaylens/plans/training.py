@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens.functions.measures import rounded_ratio
-from delaylens.functions.parsing import WHITE_SPACE
 from delaylens.operators import features as fx
 from delaylens.operators import models as mx
+from delaylens.operators.explain import explain_log_odds
 from delaylens.plans.inputs import mart_rows
 from delaylens.sources.tables import read_table, write_table
 
@@ -167,20 +167,7 @@ def score_shipments(spark: SparkSession, mart: DataFrame, bundle_dir: str) -> Da
     """Score in-transit mart rows with a saved bundle (never refits)."""
     model, rates, meta = mx.load_bundle(spark, bundle_dir)
     threshold = float(meta.get("threshold", 0.5))
-    status = F.lower(F.btrim(F.col("shipment_status").cast("string"), F.lit(WHITE_SPACE)))
-    rows = mart.where(status == "in_transit")
-    prepared = rows.select(
-        "shipment_id",
-        *fx.CATEGORICAL,
-        F.col("reliability_score").cast("string").try_cast("double").alias("reliability_score"),
-        F.col("order_quantity").cast("string").try_cast("double").alias("order_quantity"),
-        F.col("order_value_eur").cast("string").try_cast("double").alias("order_value_eur"),
-        fx.truthy_flag("stockout_risk_flag").alias("stockout_risk_flag"),
-        fx.truthy_flag("warehouse_overload_flag").alias("warehouse_overload_flag"),
-        F.month(F.col("order_date").cast("string").try_cast("date")).alias("order_month"),
-        F.lit(None).cast("double").alias(fx.TARGET),
-    )
-    enriched = fx.apply_delay_rates(prepared, rates)
+    enriched = fx.apply_delay_rates(fx.scoring_frame(mart), rates)
     scored = model.transform(enriched)
     p = mx.vector_to_array("probability")[1]
     return scored.select(
@@ -190,3 +177,9 @@ def score_shipments(spark: SparkSession, mart: DataFrame, bundle_dir: str) -> Da
         F.lit(threshold).alias("threshold"),
         *[f for f, _ in fx.RATE_FEATURES],
     )
+
+
+def explain_delay_risk(spark: SparkSession, mart: DataFrame) -> DataFrame:
+    """Fits the logistic model and splits the delay risk of each shipment in transit by what raises or lowers it."""
+    data = prepare_training(spark, mart)
+    return explain_log_odds(fit_logistic(data), data.train, fx.apply_delay_rates(fx.scoring_frame(mart), data.rates))
