@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 UNITS = ("mm cm m km inch inches ft feet mile miles mg g kg t lb lbs oz ml l litre litres liter liters s sec seconds min minutes h hours "
          "day days week weeks month months year years percent eur euro euros usd dollar dollars gbp pound pounds cent cents").split()
 MOST_BROADCAST_WINDOWS = 200_000
+MOST_BROADCAST_IDS = 1_000_000
 LEAST_FIXED_WORDS = 2  # a window with fewer says too little to match by itself when its numbers don't map one to one
 ROW_REACH = 3
 LEAST_WORDS = 4  # items with fewer words turn up by chance in any text
@@ -24,8 +25,8 @@ LEAST_WORDS = 4  # items with fewer words turn up by chance in any text
 
 def words_of(text: Column) -> Column:
     """Words in lower case without marks; a name (any capitalised word, as names begin sentences too) begins with the character \x02."""
-    joined = F.regexp_replace(text, r"(?<=\p{N})[.,:](?=\p{N})", "")
-    named = F.regexp_replace(joined, r"(?<![\p{L}\p{N}])(?=\p{Lu}\p{Ll})", "\x02")
+    joined = F.regexp_replace(text, r"[.,:](?=\p{N})(?<=\p{N}.)", "")
+    named = F.regexp_replace(joined, r"(?=\p{Lu}\p{Ll})(?<![\p{L}\p{N}])", "\x02")
     return F.filter(F.split(F.lower(named), r"[^\p{L}\p{N}\x02]+"), lambda w: w != "")
 
 
@@ -57,16 +58,41 @@ def template_tokens(words: Column) -> Column:
     return bound(F.transform(words, placeholder), tokens)
 
 
+def window_hashes(tokens: Column, window: int) -> Column:
+    """A hash for every run of `window` tokens, each made from the hashes of two shorter runs that cover it."""
+    def joined(runs: Column, step: int) -> Column:
+        return bound(runs, lambda h: F.zip_with(h, F.slice(h, step + 1, F.size(h)), lambda a, b: F.xxhash64(a, b)))
+
+    hashes, length = tokens, 1
+    while length < window:
+        step = min(length, window - length)
+        hashes, length = joined(hashes, step), length + step
+    return F.slice(hashes, 1, F.greatest(F.size(tokens) - (window - 1), F.lit(0)))
+
+
+def template_runs(words: Column, window: int) -> Column:
+    """The hashes of all template windows of a text, in order."""
+    return bound(template_tokens(words), lambda tokens: window_hashes(tokens, window))
+
+
 def template_windows(texts: DataFrame, key: str, window: int) -> DataFrame:
     """key, position, hash and words of every run of `window` template tokens."""
-    def cut(words: Column, tokens: Column) -> Column:
-        run = lambda i: F.struct((i - 1).alias("position"), F.xxhash64(F.slice(tokens, i, window)).alias("run"), F.slice(words, i, window).alias("words"))
-        return F.when(F.size(words) >= window, F.transform(F.sequence(F.lit(1), F.size(words) - (window - 1)), run))
+    def cut(words: Column, runs: Column) -> Column:
+        return F.transform(runs, lambda run, i: F.struct(i.alias("position"), run.alias("run"), F.slice(words, i + 1, window).alias("words")))
 
-    runs = bound(words_of(F.col("text").cast("string")), lambda words: bound(template_tokens(words), lambda tokens: cut(words, tokens)))
+    runs = bound(words_of(F.col("text").cast("string")), lambda words: bound(template_runs(words, window), lambda runs: cut(words, runs)))
     return texts.select(key, F.inline(runs))
 
 
+def sharing_documents(docs: DataFrame, known: DataFrame, window: int) -> DataFrame:
+    """The documents that share a template window with the benchmark: only these few need their words cut into windows."""
+    every = bound(words_of(F.col("text").cast("string")), lambda words: template_runs(words, window))
+    ids = (docs.select("doc_id", F.explode(every).alias("run")).join(known, "run", "left_semi")
+           .select(F.col("doc_id").alias("_shares")).distinct().checkpoint())
+    ids = F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids
+    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_shares")), "left_semi")
+
+
 def short_items(docs: DataFrame, items: DataFrame, window: int) -> DataFrame | None:
     """Documents that hold an item of fewer than `window` words, word for word; None if there is no such item.
 
@@ -134,7 +160,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     count = known.count()
     sizes = known.groupBy("item_id").agg(F.countDistinct("item_position").alias("n_windows"))
     side = F.broadcast(known) if count <= MOST_BROADCAST_WINDOWS else known
-    matched = template_windows(docs, "doc_id", window).join(side, "run")
+    runs = known.select("run").distinct()
+    sharing = sharing_documents(docs, F.broadcast(runs) if count <= MOST_BROADCAST_WINDOWS else runs, window)
+    matched = template_windows(sharing, "doc_id", window).join(side, "run")
     slots = F.filter(F.zip_with("item_words", "words", lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
                      lambda p: placeholder(p.a).isNotNull())
     # one alignment of an item with a document: its windows keep their distance
