@@ -143,3 +143,8 @@ def test_exact_medians_of_several_columns_match_brute_force(spark):
         s = sorted(float(r[i]) for r in rows if r[i] is not None)
         assert got[col] == (s[(len(s) - 1) // 2] + s[len(s) // 2]) / 2
     assert got["c"] is None
+
+
+def test_the_forest_remembers_the_nodes_of_its_rows():
+    forest = models.forest_estimator()
+    assert forest.getCacheNodeIds() and forest.getCheckpointInterval() == -1
