@@ -208,13 +208,14 @@ def apply_delay_rates_report(rows: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def exact_medians(
-    df: DataFrame, columns: list[str], accuracy: int = 1_000_000, most_values: int = 10_000
+    df: DataFrame, columns: list[str], accuracy: int = 10_000, most_values: int = 10_000
 ) -> dict[str, float | None]:
     """Exact medians (mean of the two middle values for even counts) of several columns.
 
     Approximate quantiles (rank error n/accuracy) bracket each column's middle ranks. While a bracket holds more than
     about `most_values` distinct values, the quantiles of the values inside it narrow it again; then those few are
-    counted and brought to the driver, however many rows there are.
+    counted and brought to the driver, however many rows there are. One task merges the quantile summaries of all
+    others, so `accuracy`, their size, stays small; it decides how often brackets narrow, not the result.
     """
     eps = 3.0 / accuracy
     vals = {c: F.col(c).cast("double") for c in columns}
@@ -271,7 +272,7 @@ def exact_medians(
     return medians
 
 
-def exact_median(df: DataFrame, column: str, accuracy: int = 1_000_000) -> float | None:
+def exact_median(df: DataFrame, column: str, accuracy: int = 10_000) -> float | None:
     """Exact median of one column (see exact_medians)."""
     return exact_medians(df, [column], accuracy)[column]
 

@@ -145,6 +145,18 @@ def test_exact_medians_of_several_columns_match_brute_force(spark):
     assert got["c"] is None
 
 
+def test_medians_merge_small_quantile_summaries(spark, monkeypatch):
+    sizes, quantiles = [], F.percentile_approx
+
+    def noted(values, shares, accuracy):
+        sizes.append(accuracy)
+        return quantiles(values, shares, accuracy)
+
+    monkeypatch.setattr(F, "percentile_approx", noted)
+    assert features.exact_medians(spark.range(60_000).selectExpr("id * 0.5 as x"), ["x"], most_values=5) == {"x": 14_999.75}
+    assert max(sizes) <= 10_000
+
+
 def test_the_forest_remembers_the_nodes_of_its_rows():
     forest = models.forest_estimator()
     assert forest.getCacheNodeIds() and forest.getCheckpointInterval() == -1
