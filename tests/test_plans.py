@@ -66,6 +66,18 @@ def test_fact_join_reuses_the_cleaning_shuffle(spark, folder):
     assert len(re.findall(r"Exchange hashpartitioning\(CASE WHEN NOT trim\(order_id", plan)) == 2
 
 
+def test_one_shuffle_brings_product_and_stock(spark, folder):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tables = clean_inputs(spark, folder)
+        plan = _plan(base_from(tables, repair_delay_labels(tables.shipments)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert not re.search(r"Exchange hashpartitioning\(product_id#\d+, warehouse_id", plan)
+
+
 REPORT_COLUMNS = {
     "delivery_overview": {"shipment_status", "is_delayed", "delay_days", "order_value_eur"},
     "priority_delays": {"shipment_status", "is_delayed", "delay_days", "priority"},

@@ -3,7 +3,7 @@
 import pytest
 
 from delaylens.operators import dashboard, enrich, kpis, reports
-from delaylens.plans import jobs
+from delaylens.plans.inputs import base_from, clean_inputs
 from tests.helpers import D, order, product, shipment, stock, supplier, table, warehouse
 
 
@@ -75,7 +75,8 @@ def test_spark_splits_a_hot_product(spark, data_dir):
     for k, v in lowered.items():
         spark.conf.set(k, v)
     try:
-        frame = jobs.shipment_base(spark, f"{data_dir}/sf0.001").select("shipment_id", "product_name")
+        tables = clean_inputs(spark, f"{data_dir}/sf0.001")  # not the kept base, whose plan has no joins left
+        frame = base_from(tables, tables.shipments).select("shipment_id", "product_name", "on_hand_units")
         frame.collect()
         plan = frame._jdf.queryExecution().executedPlan().toString()
     finally:
