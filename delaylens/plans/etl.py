@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from delaylens.operators import cleaning, dashboard, enrich, kpis, quality, quarantine, reports
 from delaylens.operators.updates import apply_shipment_updates
+from delaylens.plans.inputs import typed_inputs
 from delaylens.schemas import TABLES
 from delaylens.sources.tables import (
     RAW_TABLE_NAMES,
@@ -52,15 +53,11 @@ def etl_raw_to_star(spark: SparkSession, source_dir: str, output_dir: str) -> Da
         raise FileNotFoundError(f"raw tables missing: {missing}")
     quality.gate(quality.validate_sources(spark, raw), "source validation")
 
-    clean = {
-        name: cleaning.clean_table(df, name, ["order_id"] if name in ("orders", "shipments") else None)
-        for name, df in raw.items()
-    }
+    clean = typed_inputs(spark, source_dir).as_dict()  # cleaned once, however many checks read them
     quality.gate(quality.check_non_negative(clean), "non-negative check")
 
     before = quality.audit_delay_labels(clean["shipments"]).first()["inconsistent_delay_labels"]
-    # Materialize the repaired shipments once: they feed the fact table, the mart and the audit.
-    repaired = cleaning.repair_delay_labels(clean["shipments"]).checkpoint()
+    repaired = cleaning.repair_delay_labels(clean["shipments"])
     after = quality.audit_delay_labels(repaired).first()["inconsistent_delay_labels"]
 
     tables = {**clean, "shipments": repaired}

@@ -120,3 +120,11 @@ def test_medians_are_exact_however_few_values_may_be_collected(spark):
     expected = {"a": float(np.median([r[0] for r in rows])), "b": 1.0, "c": None}
     assert features.exact_medians(df, ["a", "b", "c"], accuracy=300, most_values=20) == expected
     assert features.exact_medians(df, ["a", "b", "c"]) == expected
+
+
+def test_etl_reads_tables_that_were_cleaned_once(spark, data_dir, scratch_dir, monkeypatch):
+    def again(*_):
+        raise AssertionError("the ETL cleans a table by itself")
+
+    monkeypatch.setattr("delaylens.operators.cleaning.clean_table", again)
+    assert etl.etl_raw_to_star(spark, f"{data_dir}/sf0.001", f"{scratch_dir}/star").first().fact_orders_rows > 0
