@@ -6,6 +6,7 @@ from helpers import D, shipment, table
 from pyspark.sql import functions as F
 
 from delaylens.operators import features, models, updates
+from delaylens.plans import jobs, training
 from delaylens.schemas import SHIPMENT_UPDATES
 
 UTC = dt.timezone.utc
@@ -160,3 +161,15 @@ def test_medians_merge_small_quantile_summaries(spark, monkeypatch):
 def test_the_forest_remembers_the_nodes_of_its_rows():
     forest = models.forest_estimator()
     assert forest.getCacheNodeIds() and forest.getCheckpointInterval() == -1
+
+
+def test_delay_rates_are_joined_once_and_equal_those_of_training(spark, data_dir, monkeypatch):
+    source = f"{data_dir}/sf0.001"
+    columns = ["shipment_id", *[name for name, _ in features.RATE_FEATURES]]
+    data = training.training_data(spark, source)
+    expected = data.train.select(columns).unionByName(data.test.select(columns)).collect()
+    joined, apply = [], features.apply_delay_rates
+    monkeypatch.setattr(features, "apply_delay_rates", lambda *args, **kwargs: joined.append(1) or apply(*args, **kwargs))
+    found = jobs.apply_delay_rates(spark, source).collect()
+    assert len(found) > 0 and sorted(found) == sorted(expected)
+    assert len(joined) == 1
