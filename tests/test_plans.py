@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from delaylens.operators import kpis
-from delaylens.operators.cleaning import repair_delay_labels
+from delaylens.operators.cleaning import cleaned_text, repair_delay_labels
 from delaylens.plans import jobs
 from delaylens.plans.inputs import base_from, clean_inputs
+from delaylens.schemas import TABLES
+from delaylens.sources.tables import read_raw_table
 
 LAZY_JOBS = [
     "shipment_base", "shipment_mart", "flag_order_stockouts", "derive_order_fields", "rule_based_delay_risk",
@@ -102,3 +104,8 @@ def test_changed_exports_are_cleaned_again(spark, scratch_dir, folder):
     more = spark.read.parquet(f"{folder}/shipments.parquet").limit(5).withColumn("shipment_id", F.concat(F.lit("NEW-"), "shipment_id"))
     more.write.mode("append").parquet(f"{scratch_dir}/shipments.parquet")
     assert jobs.delivery_overview(spark, scratch_dir).first().total_shipments == before.total_shipments + 5
+
+
+def test_cleaning_trims_each_value_once(spark, folder):
+    plan = _plan(cleaned_text(read_raw_table(spark, folder, "shipments"), TABLES["shipments"]))
+    assert plan.count("trim(") == len(TABLES["shipments"].columns)
