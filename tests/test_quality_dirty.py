@@ -91,6 +91,7 @@ def test_csv_export_round_trip_and_strict_load(spark, scratch_dir):
     for name in TABLES:
         assert back[name].columns == TABLES[name].names
         assert back[name].count() == raw[name].count()
+        assert all(file.endswith(".csv.gz") for file in back[name].inputFiles())
     counts = {r.table_name: r.row_count for r in etl.load_typed_tables(spark, scratch_dir, f"{scratch_dir}/typed").collect()}
     assert counts["shipments"] == 3
     bad = {**raw, "orders": raw["orders"].withColumn("order_date", raw["orders"]["order_id"])}
